@@ -11,7 +11,7 @@ DAY_PATTERN = "yyyy/M/d"
 
 def parse_day(c: Column | str) -> Column:
     """Text date to DateType; NULL when the text is not a real calendar date."""
-    return F.try_to_date(F.col(c) if isinstance(c, str) else c, F.lit(DAY_PATTERN))
+    return F.try_to_date(F.col(c) if isinstance(c, str) else c, DAY_PATTERN)
 
 
 def next_day(c: Column | str) -> Column:
