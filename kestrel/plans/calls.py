@@ -68,7 +68,8 @@ def call_degree_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = run_dir(spark, "call_degree_report")
     made = write_table(ops.calls_made(calls), f"{out}/calls_made")
     write_table(ops.calls_received(calls), f"{out}/calls_received")
-    totals = ops.call_totals(calls).crossJoin(made.agg(F.max("n").alias("max_calls_made")))
+    busiest = made.agg(F.max("n")).first()[0]
+    totals = ops.call_totals(calls).withColumn("max_calls_made", F.lit(busiest).cast("bigint"))
     write_table(totals.withColumnRenamed("calls", "records"), f"{out}/totals")
     return write_table(ops.degree_tail(made), f"{out}/degree_tail")
 
