@@ -111,3 +111,6 @@ WHERE start_date IS NOT NULL AND epoch_us(received_at - start_date) > 3600000000
 
 SAMPLE_CALL_RECORDS_SQL = """SELECT DISTINCT * FROM call_records
 WHERE ('0x' || substr(md5('1234:' || CAST(serv_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 < 0.01"""
+
+LOAD_CALL_RECORDS_SQL = """SELECT DISTINCT * FROM call_records
+WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL AND start_date IS NOT NULL"""

@@ -1,0 +1,115 @@
+"""A per-day merge target: calls per caller per call day, updated batch by batch.
+
+The target is stored by call day. Merging a batch rewrites only the days its records fall
+on: for each such day it combines that day's current totals and seen record ids with the
+batch's new records into a fresh version folder, then appends (batch_id, call_day,
+version) rows to an append-only manifest. A day's current data is the version of the
+latest batch that touched it. Nothing is overwritten or deleted:
+
+* a replayed batch id is found in the manifest and skipped;
+* a merge stopped before its manifest rows were written leaves an unreferenced folder and
+  is simply run again;
+* copies of a record share its start time, so looking them up only among the ids already
+  seen on the batch's call days finds every earlier copy.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# One folder per version holds both row kinds, partitioned by kind and call day: "totals" rows
+# carry (calling_nbr, calls), "seen" rows carry serv_id.
+DATA_SCHEMA = T.StructType([T.StructField("serv_id", T.LongType()), T.StructField("calling_nbr", T.StringType()),
+                            T.StructField("calls", T.LongType()), T.StructField("kind", T.StringType()),
+                            T.StructField("call_day", T.DateType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("call_day", T.DateType()),
+                                T.StructField("version", T.StringType())])
+
+
+class DailyTotalsTarget:
+    """Merge target at ``root``; open it again after a stop to continue where it left off."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest_path = f"{self.root}/manifest"
+        self._manifest = self._read_manifest()
+
+    def _read_manifest(self) -> list:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).collect()
+        except Exception as err:  # a new target has no manifest yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+
+    def applied(self) -> set[int]:
+        return {r.batch_id for r in self._manifest}
+
+    def _current(self) -> dict:
+        latest: dict = {}
+        for r in self._manifest:
+            if r.call_day not in latest or r.batch_id > latest[r.call_day][0]:
+                latest[r.call_day] = (r.batch_id, r.version)
+        return {day: v for day, (_, v) in latest.items()}
+
+    def _read_days(self, kind: str, days: dict) -> DataFrame:
+        by_version: dict = {}
+        for day, version in days.items():
+            by_version.setdefault(version, []).append(day)
+        frames = [self.spark.read.schema(DATA_SCHEMA).parquet(f"{v}/data")
+                  .where((F.col("kind") == kind) & F.col("call_day").isin(ds)) for v, ds in by_version.items()]
+        if not frames:
+            return self.spark.createDataFrame([], DATA_SCHEMA)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def merge(self, batch_id: int, records: DataFrame) -> bool:
+        """Merge one batch of raw call records; returns False if the batch was already applied."""
+        if batch_id in self.applied():
+            return False
+        recs = (records.where(F.col("calling_nbr").isNotNull() & F.col("called_nbr").isNotNull()
+                              & F.col("start_date").isNotNull())
+                .select("serv_id", "calling_nbr", F.to_date("start_date").alias("call_day")))
+        days = [r.call_day for r in recs.select("call_day").distinct().collect()]
+        if not days:
+            return True
+        current = {d: v for d, v in self._current().items() if d in set(days)}
+        old_seen = self._read_days("seen", current).select("serv_id", "call_day", F.lit(True).alias("old"))
+        old_totals = self._read_days("totals", current)
+        # One shuffle by serv_id both drops copies inside the batch and finds ids seen before.
+        ids = (recs.select("serv_id", "calling_nbr", "call_day", F.lit(False).alias("old"))
+               .unionByName(old_seen.withColumn("calling_nbr", F.lit(None).cast("string")))
+               .groupBy("serv_id").agg(F.max("old").alias("old"), F.max("calling_nbr").alias("calling_nbr"),
+                                       F.max("call_day").alias("call_day")))
+        new = ids.where(~F.col("old"))
+        added = new.groupBy("calling_nbr", "call_day").agg(F.count("*").alias("calls"))
+        totals = (old_totals.select("calling_nbr", "call_day", "calls").unionByName(added)
+                  .groupBy("calling_nbr", "call_day").agg(F.sum("calls").cast("bigint").alias("calls")))
+        data = (totals.select(F.lit(None).cast("long").alias("serv_id"), "calling_nbr", "calls",
+                              F.lit("totals").alias("kind"), "call_day")
+                .unionByName(ids.select("serv_id", F.lit(None).cast("string").alias("calling_nbr"),
+                                        F.lit(None).cast("long").alias("calls"), F.lit("seen").alias("kind"),
+                                        "call_day")))
+        version = f"{self.root}/v-{batch_id:010d}-{uuid.uuid4().hex}"
+        data.write.mode("errorifexists").partitionBy("kind", "call_day").parquet(f"{version}/data")
+        self._append_manifest([(batch_id, d, version) for d in days])
+        return True
+
+    def _append_manifest(self, rows: list) -> None:
+        if not rows:
+            return
+        df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+        df.write.mode("append").parquet(self.manifest_path)
+        self._manifest = self._manifest + [T.Row(batch_id=b, call_day=d, version=v) for b, d, v in rows]
+
+    def table(self) -> DataFrame:
+        """(calling_nbr, call_day, calls): the current target."""
+        out = self._read_days("totals", self._current())
+        return out.select("calling_nbr", "call_day", "calls")
