@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import high_end, low_end
 from kestrel.operators.relational import hot_keys, top_k_per_group
+from kestrel.session import cut_lineage
 
 # A middle vertex with more neighbours than this has its wedges split over several tasks.
 WEDGE_BLOCK = 2_000
@@ -177,6 +178,8 @@ def oriented_triangles(oriented: DataFrame, payload: list[str] = ()) -> DataFram
     the edge's own lo-to-hi direction.
     """
     p = list(payload)
+    # The oriented edges feed three sides of the join: materialise them once.
+    oriented = cut_lineage(oriented)
     e1 = oriented.select(F.col("lo").alias("v"), F.col("hi").alias("u"), F.col("hi_deg").alias("du"),
                          *[F.col(c).alias(f"{c}_vu") for c in p])
     e2 = oriented.select(F.col("lo").alias("v"), F.col("hi").alias("w"), F.col("hi_deg").alias("dw"),
