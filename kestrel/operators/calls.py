@@ -206,3 +206,19 @@ def approx_quantiles(values: DataFrame, col: str, qs: list[float], accuracy: int
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("vals").alias("v"))
     return arr.select(*keys, F.explode(pairs).alias("p")).select(*keys, F.col("p.q").alias("q"),
                                                                 F.col("p.v").alias(out_col))
+
+
+def reciprocal_pairs(weighted: DataFrame) -> DataFrame:
+    """(a, b, calls_ab, calls_ba) for numbers a < b that have called each other."""
+    fw = weighted.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"),
+                                                           F.col("n").alias("calls_ab"))
+    bw = weighted.where(F.col("src") > F.col("dst")).select(F.col("dst").alias("a"), F.col("src").alias("b"),
+                                                           F.col("n").alias("calls_ba"))
+    return fw.join(bw, ["a", "b"])
+
+
+def calls_by_hour_of_day(calls: DataFrame) -> DataFrame:
+    """(hour, calls, callers): records and distinct callers per clock hour of call start, 0 to 23."""
+    return (calls.where(F.col("start_date").isNotNull())
+            .groupBy(F.hour("start_date").alias("hour"))
+            .agg(F.count("*").alias("calls"), F.count_distinct("calling_nbr").alias("callers")))

@@ -229,3 +229,14 @@ def induced_edges(edges: DataFrame, ids: DataFrame, src: str = "src", dst: str =
     """Edge rows whose two ends are in ``ids`` (column ``id``); repeats stay."""
     return restrict_to_vertices(edges, ids, "id", src, dst)
 
+
+
+def clustering_coefficient(canonical: DataFrame, triangles: DataFrame) -> DataFrame:
+    """(id, degree, triangles, coefficient): the share of a vertex's neighbour pairs that are
+    themselves linked, for vertices with at least one edge; NULL below two neighbours."""
+    per = triangle_membership(triangles).withColumnRenamed("n", "triangles")
+    deg = degrees(canonical)
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return (deg.join(per, "id", "left")
+            .select("id", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+            .withColumn("coefficient", F.when(F.col("degree") >= 2, F.col("triangles") / pairs)))

@@ -180,3 +180,13 @@ def sample_call_records(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     kept = raw.where(unit_hash("serv_id", SAMPLE_SEED) < F.lit(SAMPLE_FRACTION))
     return kept.dropDuplicates(["serv_id"]).select(*CALL_COLUMNS)
+
+
+def reciprocal_call_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of numbers that called each other, with the calls each way."""
+    return ops.reciprocal_pairs(ops.weighted_edges(_calls(spark, source_dir)))
+
+
+def calls_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Call load per hour of the day, the table behind a daily load profile."""
+    return ops.calls_by_hour_of_day(_calls(spark, source_dir, ["calling_nbr", "called_nbr", "start_date"]))

@@ -114,3 +114,13 @@ WHERE ('0x' || substr(md5('1234:' || CAST(serv_id AS VARCHAR)), 1, 8))::UBIGINT
 
 LOAD_CALL_RECORDS_SQL = """SELECT DISTINCT * FROM call_records
 WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL AND start_date IS NOT NULL"""
+
+RECIPROCAL_CALL_PAIRS_SQL = f"""WITH {_CALLS}, w AS (SELECT calling_nbr AS src, called_nbr AS dst, count(*) AS n FROM calls GROUP BY 1, 2)
+SELECT x.src AS a, x.dst AS b, x.n AS calls_ab, y.n AS calls_ba FROM w x JOIN w y ON y.src = x.dst AND y.dst = x.src
+WHERE x.src < x.dst"""
+
+CALLS_BY_HOUR_OF_DAY_SQL = """WITH calls AS (
+  SELECT DISTINCT serv_id, calling_nbr, called_nbr, start_date FROM call_records
+  WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL)
+SELECT CAST(hour(start_date) AS INTEGER) AS hour, count(*) AS calls, count(DISTINCT calling_nbr) AS callers
+FROM calls WHERE start_date IS NOT NULL GROUP BY 1"""

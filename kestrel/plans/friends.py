@@ -173,3 +173,9 @@ def friend_degree_tail(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each occurring friend count d, the members with at least d friends."""
     members = read_members(spark, source_dir).select(F.col("member_id").alias("id"))
     return g.degree_tail(members, _graph(spark, source_dir))
+
+
+def friend_clustering_coefficient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local clustering coefficient of every member with a friend."""
+    graph = cut_lineage(_graph(spark, source_dir))
+    return g.clustering_coefficient(graph, g.list_triangles(graph))

@@ -89,3 +89,9 @@ WHERE r.src IN (SELECT member_id FROM members WHERE university = 'Northvale Univ
 FRIEND_DEGREE_TAIL_SQL = f"""WITH {_F},
 deg AS (SELECT m.member_id, CAST(count(s.dst) AS BIGINT) AS d FROM members m LEFT JOIN s ON s.src = m.member_id GROUP BY 1)
 SELECT DISTINCT d, (SELECT count(*) FROM deg x WHERE x.d >= deg.d) AS members FROM deg"""
+
+FRIEND_CLUSTERING_COEFFICIENT_SQL = f"""{_TRI},
+deg AS (SELECT src AS id, count(*) AS degree FROM s GROUP BY src)
+SELECT deg.id, deg.degree, CAST(coalesce(per.n, 0) AS BIGINT) AS triangles,
+       CASE WHEN deg.degree >= 2 THEN coalesce(per.n, 0) / (deg.degree * (deg.degree - 1) / 2) END AS coefficient
+FROM deg LEFT JOIN per ON per.id = deg.id"""

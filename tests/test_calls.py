@@ -105,3 +105,13 @@ def test_approx_queries_within_bounds(spark, sf01):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(made) if v == r.calls_made]
         assert any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_added_call_queries(spark, odd):
+    assert_same(plans.reciprocal_call_pairs(spark, odd), odd, sql.RECIPROCAL_CALL_PAIRS_SQL)
+    assert_same(plans.calls_by_hour_of_day(spark, odd), odd, sql.CALLS_BY_HOUR_OF_DAY_SQL)
+
+
+def test_reciprocal_pairs_small(spark):
+    w = ops.weighted_edges(small_calls(spark))
+    assert sorted(tuple(r) for r in ops.reciprocal_pairs(w).collect()) == [("2", "3", 2, 1)]

@@ -76,6 +76,13 @@ def test_string_ids_use_string_order(spark):
     "common_friends_pairs", "friend_suggestions", "list_triangles", "match_triangles",
     "triangle_membership", "triangle_count", "approx_triangle_total", "min_neighbor",
     "friend_components", "friend_pagerank", "friends_in_university", "friend_degree_tail",
+    "friend_clustering_coefficient",
 ])
 def test_friend_query_matches_sql(spark, odd, name):
     assert_same(getattr(plans, name)(spark, odd), odd, getattr(sql, f"{name.upper()}_SQL"))
+
+
+def test_clustering_small(spark):
+    e = small_graph(spark)
+    got = {r.id: r.coefficient for r in g.clustering_coefficient(e, g.list_triangles(e)).collect()}
+    assert got[1] == 2 / 3 and got[3] == 3 / 15 and got[6] is None
