@@ -77,3 +77,21 @@ def test_repartitioning_changes_nothing(spark):
     a = ops.caller_score(calls)
     b = ops.caller_score(calls.repartition(13, "called_nbr"))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_callee_links_with_a_busy_number(spark):
+    # Made-up calls: number 00 calls and is called by 150 others, who also call each other in a ring.
+    rows, k = [], 0
+    for i in range(1, 151):
+        for a, b in [("00", f"{i:03d}"), (f"{i:03d}", "00"), (f"{i:03d}", f"{i % 150 + 1:03d}")]:
+            rows.append((k, a, b))
+            k += 1
+    rows.append((k, "00", "00"))
+    calls = spark.createDataFrame(rows, "serv_id long, calling_nbr string, called_nbr string")
+    got = {r.id: r.links for r in ops.callee_links(calls).collect()}
+    out = defaultdict(set)
+    for _, a, b in rows:
+        out[a].add(b)
+    want = {a: sum(1 for _, x, y in rows if x in out[a] and y in out[a]) for a in out}
+    assert got == want
+    assert got["00"] == len(rows)
