@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import high_end, low_end
-from kestrel.operators.relational import hot_keys, top_k_per_group
+from kestrel.operators.relational import hot_keys, join_hot_keys, top_k_per_group
 from kestrel.session import cut_lineage
 
 # A middle vertex with more neighbours than this has its wedges split over several tasks.
@@ -157,10 +157,13 @@ def degree_oriented(undirected: DataFrame, swap: list[tuple[str, str]] = ()) ->
     no vertex has more than sqrt(2 * edges) out-edges, which bounds triangle listing at
     O(edges^1.5) even around hubs.
     """
-    deg = degrees(undirected.select("src", "dst"))
+    deg = cut_lineage(degrees(undirected.select("src", "dst")))
+    # Hub degrees join through a bounded broadcast, so a hub's edges never meet in one task.
+    hot = hot_keys(deg, "id", "degree")
     du = deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src"))
     dv = deg.select(F.col("id").alias("dst"), F.col("degree").alias("d_dst"))
-    e = undirected.join(du, "src").join(dv, "dst")
+    e = join_hot_keys(undirected, du, "src", hot.withColumnRenamed("id", "src"))
+    e = join_hot_keys(e, dv, "dst", hot.withColumnRenamed("id", "dst"))
     forward = (F.col("d_src") < F.col("d_dst")) | ((F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst")))
     cols = [F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("lo"),
             F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("hi"),

@@ -86,3 +86,19 @@ def test_clustering_small(spark):
     e = small_graph(spark)
     got = {r.id: r.coefficient for r in g.clustering_coefficient(e, g.list_triangles(e)).collect()}
     assert got[1] == 2 / 3 and got[3] == 3 / 15 and got[6] is None
+
+
+def test_hot_paths_change_nothing(spark, monkeypatch):
+    # Made-up hub graph: with a tiny threshold every vertex takes the broadcast path.
+    from kestrel.operators import relational
+    edges = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59)] + [(5, 9), (7, 30)]
+    e = spark.createDataFrame(edges, "src long, dst long")
+    v = spark.range(0, 60).select("id")
+    before_tri = sorted(tuple(r) for r in g.list_triangles(e).collect())
+    before_pr = {r.id: round(r.rank, 9) for r in pagerank(v, e).collect()}
+    real = relational.hot_keys
+    monkeypatch.setattr(g, "hot_keys", lambda c, k, n, **kw: real(c, k, n, min_count=1, max_keys=10**9))
+    import kestrel.operators.pagerank as pr
+    monkeypatch.setattr(pr, "hot_keys", lambda c, k, n, **kw: real(c, k, n, min_count=1, max_keys=10**9))
+    assert sorted(tuple(r) for r in g.list_triangles(e).collect()) == before_tri
+    assert {r.id: round(r.rank, 9) for r in pr.pagerank(v, e).collect()} == before_pr
