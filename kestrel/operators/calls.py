@@ -34,8 +34,11 @@ def call_totals(calls: DataFrame) -> DataFrame:
 
 
 def max_calls_made(calls: DataFrame) -> DataFrame:
-    """(max_n): the largest per-caller record count."""
-    return calls_made(calls).agg(F.max("n").alias("max_n"))
+    """(max_n): the largest per-caller record count, as SQL over the per-caller counts.
+
+    The counts are passed to ``spark.sql`` as a DataFrame argument, so no session-wide view
+    name is registered and concurrent jobs cannot collide."""
+    return calls.sparkSession.sql("SELECT max(n) AS max_n FROM {made}", made=calls_made(calls))
 
 
 def degree_tail(counts: DataFrame, step: int = 10, stop: int = 3442) -> DataFrame:
