@@ -201,16 +201,6 @@ def approx_distinct_per_day(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("called_nbr", rsd).cast("double").alias("callees_est")))
 
 
-def approx_quantiles(values: DataFrame, col: str, qs: list[float], accuracy: int = 10_000,
-                     out_col: str = "value", keys: list[str] = ()) -> DataFrame:
-    """(keys..., q, value): Greenwald-Khanna style approximate quantiles, rank error 1/accuracy."""
-    g = values.groupBy(*keys) if keys else values.groupBy()
-    arr = g.agg(F.percentile_approx(col, list(qs), accuracy).alias("vals"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("vals").alias("v"))
-    return arr.select(*keys, F.explode(pairs).alias("p")).select(*keys, F.col("p.q").alias("q"),
-                                                                F.col("p.v").alias(out_col))
-
-
 def reciprocal_pairs(weighted: DataFrame) -> DataFrame:
     """(a, b, calls_ab, calls_ba) for numbers a < b that have called each other."""
     fw = weighted.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"),

@@ -1,11 +1,10 @@
-"""Relational building blocks: skew-aware joins, top-k per group and side metrics."""
+"""Relational building blocks: skew-aware joins, top-k per group, side metrics and
+approximate quantiles."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +64,13 @@ def observe_metrics(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFr
     return df.observe(obs, *[expr.alias(n) for n, expr in metrics.items()]), obs
 
 
-def apply_batch_function(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                         schema: str) -> DataFrame:
-    """Run a user's pandas function over Arrow batches of ``df``."""
+def approx_quantiles(values: DataFrame, col: str, qs: list[float], accuracy: int = 10_000,
+                     out_col: str = "value", keys: list[str] = ()) -> DataFrame:
+    """(keys..., q, value): approximate quantiles per group (Spark's percentile_approx, a
+    Greenwald-Khanna summary) with rank error at most 1/accuracy of the group size."""
+    g = values.groupBy(*keys) if keys else values.groupBy()
+    arr = g.agg(F.percentile_approx(col, list(qs), accuracy).alias("vals"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("vals").alias("v"))
+    return arr.select(*keys, F.explode(pairs).alias("p")).select(*keys, F.col("p.q").alias("q"),
+                                                                F.col("p.v").alias(out_col))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInPandas(run, schema)

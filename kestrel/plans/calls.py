@@ -9,6 +9,7 @@ from kestrel.functions import unit_hash
 from kestrel.operators import calls as ops
 from kestrel.operators.components import connected_components
 from kestrel.operators.pagerank import pagerank
+from kestrel.operators.relational import approx_quantiles
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
 from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_records, split_call_records
 
@@ -171,7 +172,7 @@ def approx_distinct_numbers_per_day(spark: SparkSession, source_dir: str) -> Dat
 def approx_calls_made_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of calls made per caller."""
     made = ops.calls_made(_calls(spark, source_dir))
-    q = ops.approx_quantiles(made, "n", [0.5, 0.9, 0.99, 0.999], out_col="calls_made")
+    q = approx_quantiles(made, "n", [0.5, 0.9, 0.99, 0.999], out_col="calls_made")
     return q.select("q", F.col("calls_made").cast("bigint"))
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import yyyy_mm
 from kestrel.operators import timeseries as ts
-from kestrel.operators.calls import approx_quantiles
-from kestrel.operators.relational import observe_metrics
+from kestrel.operators.relational import approx_quantiles, observe_metrics
 from kestrel.session import run_dir, table_path, write_table
 from kestrel.sources.prices import daily_prices, read_prices, split_prices
 from kestrel.sources.sinks import KeyedParquetStore, hand_to_writer, receipt_summary, write_delimited
