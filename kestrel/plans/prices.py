@@ -145,7 +145,7 @@ def volume_outlier_scoring(spark: SparkSession, source_dir: str,
                                    "scored", rows_scored=F.count(F.lit(1)))
     rows = write_table(scored, f"{out}/scores")
     store_root = f"{out}/store"
-    writer = make_writer or (lambda: KeyedParquetStore(store_root.removeprefix("file:"), ["symbol", "date"]))
+    writer = make_writer or (lambda: KeyedParquetStore(store_root, ["symbol", "date"]))
     receipts = receipt_summary(hand_to_writer(rows, writer, ["symbol", "date"]))
     metrics = receipts.select(F.lit(seen.get["rows_scored"]).cast("bigint").alias("rows_scored"),
                               "rows_written", "max_write_seconds")

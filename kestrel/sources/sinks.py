@@ -4,7 +4,6 @@ external writer with receipts."""
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -25,10 +24,11 @@ def write_delimited(df: DataFrame, path: str, files: int = 2, sep: str = ",") ->
 class KeyedParquetStore:
     """A folder of Parquet files filled batch by batch, idempotent under task retries.
 
-    Each batch is stored under a name derived from its key values, written to a private
-    temporary name first and then renamed, so a retried task that re-sends the same batch
-    replaces its own earlier file instead of adding a second copy. Only files this store
-    writes are ever replaced.
+    ``root`` is a URI that every executor can reach (``file:``, ``hdfs:``, ``s3:`` and any
+    other scheme Arrow's filesystems resolve). Each batch is stored under a name derived
+    from its key values, written to a private temporary name first and then moved into
+    place, so a retried task that re-sends the same batch replaces its own earlier file
+    instead of adding a second copy. Only files this store writes are ever replaced.
     """
 
     def __init__(self, root: str, keys: list[str]):
@@ -36,12 +36,18 @@ class KeyedParquetStore:
         self.keys = keys
 
     def write(self, batch: pd.DataFrame) -> None:
-        os.makedirs(self.root, exist_ok=True)
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        uri = self.root if "://" in self.root else "file://" + self.root.removeprefix("file:")
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        filesystem.create_dir(base, recursive=True)
         digest = hashlib.sha1(pd.util.hash_pandas_object(batch[self.keys], index=False).values.tobytes())
         name = f"batch-{digest.hexdigest()}.parquet"
-        tmp = os.path.join(self.root, f".{name}.{uuid.uuid4().hex}.tmp")
-        batch.to_parquet(tmp, index=False)
-        os.replace(tmp, os.path.join(self.root, name))
+        tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+        pq.write_table(pa.Table.from_pandas(batch, preserve_index=False), tmp, filesystem=filesystem)
+        filesystem.move(tmp, f"{base}/{name}")
 
 
 def hand_to_writer(df: DataFrame, make_writer: Callable[[], object], keys: list[str]) -> DataFrame:
