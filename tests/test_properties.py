@@ -95,3 +95,42 @@ def test_callee_links_with_a_busy_number(spark):
     want = {a: sum(1 for _, x, y in rows if x in out[a] and y in out[a]) for a in out}
     assert got == want
     assert got["00"] == len(rows)
+
+
+@SETTINGS
+@given(small_edges)
+def test_pagerank_matches_plain_iteration(spark, edges):
+    from kestrel.operators.pagerank import pagerank
+
+    pairs = sorted(set(edges))
+    v = spark.range(0, 13).select("id")
+    e = spark.createDataFrame(pairs or [(0, 0)], "src long, dst long")
+    if not pairs:
+        e = e.where("src < 0")
+    out = defaultdict(int)
+    for a, _ in pairs:
+        out[a] += 1
+    rank = {x: 1.0 for x in range(13)}
+    for _ in range(5):
+        nxt = {x: 0.0 for x in range(13)}
+        for a, b in pairs:
+            nxt[b] += rank[a] / out[a]
+        rank = {x: 0.2 + 0.8 * s for x, s in nxt.items()}
+    got = {r.id: r.rank for r in pagerank(v, e).collect()}
+    assert all(abs(got[x] - rank[x]) < 1e-9 for x in range(13))
+
+
+@SETTINGS
+@given(small_edges)
+def test_common_friend_pairs_match_brute_force(spark, edges):
+    und = {(min(a, b), max(a, b)) for a, b in edges if a != b}
+    nbrs = defaultdict(set)
+    for a, b in und:
+        nbrs[a].add(b)
+        nbrs[b].add(a)
+    want = {(a, c): len(nbrs[a] & nbrs[c]) for a, c in combinations(range(13), 2) if nbrs[a] & nbrs[c]}
+    canonical = spark.createDataFrame(sorted(und) or [(0, 1)], "src long, dst long")
+    if not und:
+        canonical = canonical.where("src < 0")
+    got = {(r.a, r.b): r.n for r in g.common_friends_pairs(canonical).collect()}
+    assert got == want
