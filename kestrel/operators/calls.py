@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import degree_oriented, oriented_triangles
-from kestrel.operators.relational import hot_keys, join_hot_keys
+from kestrel.operators.relational import hot_keys, join_hot_keys, top_k_per_group
 from kestrel.session import cut_lineage
 
 
@@ -215,3 +215,11 @@ def calls_by_hour_of_day(calls: DataFrame) -> DataFrame:
     return (calls.where(F.col("start_date").isNotNull())
             .groupBy(F.hour("start_date").alias("hour"))
             .agg(F.count("*").alias("calls"), F.count_distinct("calling_nbr").alias("callers")))
+
+
+def top_callees(weighted: DataFrame, k: int = 3) -> DataFrame:
+    """(id, rank, callee, calls): each caller's ``k`` most-called numbers, ties to the smaller
+    number. The partial group limit keeps a busy caller's candidates to ``k`` per task."""
+    top = top_k_per_group(weighted, ["src"], [F.col("n").desc(), F.col("dst").asc()], k)
+    return top.select(F.col("src").alias("id"), F.col("rank").cast("int"), F.col("dst").alias("callee"),
+                      F.col("n").alias("calls"))

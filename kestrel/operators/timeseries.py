@@ -83,3 +83,11 @@ def earliest_days(prices: DataFrame, n: int = 5) -> DataFrame:
     """(symbol, date, rank, close, volume): each symbol's ``n`` earliest days."""
     top = top_k_per_group(prices, ["symbol"], [F.col("date").asc()], n)
     return top.select("symbol", "date", F.col("rank").cast("int"), "close", "volume")
+
+
+def return_volatility(returns: DataFrame) -> DataFrame:
+    """(symbol, days, mean_return, volatility): count, mean and sample standard deviation of
+    each symbol's non-NULL daily returns (volatility NULL with fewer than two)."""
+    r = returns.where(F.col("return_pct").isNotNull())
+    return r.groupBy("symbol").agg(F.count("*").alias("days"), F.avg("return_pct").alias("mean_return"),
+                                   F.stddev_samp("return_pct").alias("volatility"))

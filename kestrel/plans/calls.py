@@ -191,3 +191,8 @@ def reciprocal_call_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def calls_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Call load per hour of the day, the table behind a daily load profile."""
     return ops.calls_by_hour_of_day(_calls(spark, source_dir, ["calling_nbr", "called_nbr", "start_date"]))
+
+
+def top_callees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each caller's three most-called numbers."""
+    return ops.top_callees(ops.weighted_edges(_calls(spark, source_dir)), 3)

@@ -124,3 +124,7 @@ CALLS_BY_HOUR_OF_DAY_SQL = """WITH calls AS (
   WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL)
 SELECT CAST(hour(start_date) AS INTEGER) AS hour, count(*) AS calls, count(DISTINCT calling_nbr) AS callers
 FROM calls WHERE start_date IS NOT NULL GROUP BY 1"""
+
+TOP_CALLEES_SQL = f"""WITH {_CALLS}, w AS (SELECT calling_nbr AS src, called_nbr AS dst, count(*) AS n FROM calls GROUP BY 1, 2)
+SELECT src AS id, CAST(k AS INTEGER) AS rank, dst AS callee, n AS calls FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY n DESC, dst) AS k FROM w) WHERE k <= 3"""

@@ -162,3 +162,8 @@ def approx_return_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of returns per instrument."""
     returns = ts.daily_return(_daily(spark, source_dir, ["close"])).where(F.col("return_pct").isNotNull())
     return approx_quantiles(returns, "return_pct", RETURN_QUANTILES, keys=["symbol"])
+
+
+def return_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and sample standard deviation of each instrument's daily returns."""
+    return ts.return_volatility(ts.daily_return(_daily(spark, source_dir, ["close"])))

@@ -76,3 +76,7 @@ VOLUME_OUTLIER_SCORING_SQL = VOLUME_SCORE_SQL
 EARLIEST_PRICES_SQL = f"""WITH {_P}
 SELECT symbol, date, CAST(k AS INTEGER) AS rank, close, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k FROM daily) WHERE k <= 5"""
+
+RETURN_VOLATILITY_SQL = f"""WITH r AS ({DAILY_RETURN_SQL})
+SELECT symbol, count(*) AS days, avg(return_pct) AS mean_return, stddev_samp(return_pct) AS volatility
+FROM r WHERE return_pct IS NOT NULL GROUP BY 1"""

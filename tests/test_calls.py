@@ -110,6 +110,7 @@ def test_approx_queries_within_bounds(spark, sf01):
 def test_added_call_queries(spark, odd):
     assert_same(plans.reciprocal_call_pairs(spark, odd), odd, sql.RECIPROCAL_CALL_PAIRS_SQL)
     assert_same(plans.calls_by_hour_of_day(spark, odd), odd, sql.CALLS_BY_HOUR_OF_DAY_SQL)
+    assert_same(plans.top_callees(spark, odd), odd, sql.TOP_CALLEES_SQL)
 
 
 def test_reciprocal_pairs_small(spark):

@@ -48,6 +48,7 @@ def test_returns_and_joins_small(spark):
     "load_prices", "price_date_range", "total_volume", "monthly_volume", "peak_volume_month",
     "monthly_volume_export", "daily_return", "best_return_day", "close_on_date", "close_prev_left",
     "close_prev_right", "close_prev_full", "volume_score", "top_volume_outlier", "earliest_prices",
+    "return_volatility",
 ])
 def test_price_query_matches_sql(spark, odd, name):
     assert_same(getattr(plans, name)(spark, odd), odd, getattr(sql, f"{name.upper()}_SQL"))
