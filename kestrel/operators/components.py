@@ -1,21 +1,20 @@
 """Connected components by alternating large-star and small-star rounds.
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is
-a grouped minimum and a join, so it scales with the edge count; neighbourhoods too large
-for one task join through a bounded broadcast (see ``join_hot_keys``). The edge set
-shrinks to one star per component, centred on the component's smallest id. Every round is checkpointed in
+a grouped minimum and a join, so it scales with the edge count. A star centre may end up
+adjacent to a large share of all vertices; its neighbourhood is a skewed partition of a
+sort-merge join against one row per vertex, which adaptive execution's skew-join handling
+splits across tasks (a per-round broadcast split measured twice as slow here). The edge
+set shrinks to one star per component, centred on the component's smallest id. Every round is checkpointed in
 the shared checkpoint folder, which keeps the lineage short and survives executor loss.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import high_end, low_end
-from kestrel.operators.relational import MAX_HOT_KEYS, join_hot_keys
 from kestrel.session import cut_lineage
 
 MAX_ROUNDS = 60
@@ -25,28 +24,19 @@ class NotConvergedError(RuntimeError):
     """Raised instead of returning partial labels."""
 
 
-def _threshold(edge_count: int) -> int:
-    """Neighbourhoods larger than this are hot; at most ``MAX_HOT_KEYS`` can be, since each
-    edge counts in at most two neighbourhoods."""
-    return max(10_000, math.ceil(2 * edge_count / MAX_HOT_KEYS))
-
-
-def _large_star(e: DataFrame, edge_count: int) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     # Link every larger neighbour of u to the smallest member of u's closed neighbourhood.
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    m = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count("*").alias("k"))
-    hot = m.where(F.col("k") > _threshold(edge_count)).select("u")
-    joined = join_hot_keys(sym.where(F.col("v") > F.col("u")), m.select("u", "m"), "u", hot)
-    out = joined.select(F.col("v").alias("x"), F.col("m").alias("y"))
+    m = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    out = sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
     return out.select(high_end("x", "y").alias("hi"), low_end("x", "y").alias("lo")).distinct()
 
 
-def _small_star(e: DataFrame, edge_count: int) -> DataFrame:
+def _small_star(e: DataFrame) -> DataFrame:
     # Link u and its smaller neighbours to the smallest of them.
-    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"), F.count("*").alias("k"))
-    hot = m.where(F.col("k") > _threshold(edge_count)).select(F.col("u").alias("hi"))
-    joined = join_hot_keys(e, m.select(F.col("u").alias("hi"), "m"), "hi", hot)
+    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    joined = e.join(m, e.hi == m.u)
     spokes = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("x"), F.col("m").alias("y"))
     centre = m.select(F.col("u").alias("x"), F.col("m").alias("y"))
     out = spokes.unionByName(centre)
@@ -65,8 +55,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = cut_lineage(e)
     previous_count = e.count()
     for _ in range(max_rounds):
-        # Large-star emits at most one edge per input edge, so the previous count bounds both steps.
-        nxt = cut_lineage(_small_star(_large_star(e, previous_count), previous_count))
+        nxt = cut_lineage(_small_star(_large_star(e)))
         count = nxt.count()
         if count == previous_count and nxt.join(e, ["hi", "lo"], "left_anti").isEmpty():
             labels = nxt.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

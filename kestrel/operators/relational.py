@@ -29,10 +29,11 @@ def join_hot_keys(left: DataFrame, right: DataFrame, key: str, hot: DataFrame) -
 
     Keys listed in ``hot`` (a bounded set, see ``hot_keys``) join through a broadcast of
     their right rows, so no single shuffle task receives a hot key's left rows; the other
-    keys take the usual shuffle join. ``right`` must hold one row per key, which keeps the
-    broadcast as small as the hot set.
+    keys take the usual shuffle join. ``right`` must hold one row per key and ``hot`` one
+    row per hot key (as ``hot_keys`` returns), which keeps the broadcasts as small as the
+    hot set.
     """
-    hot_ids = hot.select(F.col(key).alias("__hot_key")).distinct()
+    hot_ids = hot.select(F.col(key).alias("__hot_key"))
     flagged = left.join(F.broadcast(hot_ids), F.col(key) == F.col("__hot_key"), "left")
     hot_left = flagged.where(F.col("__hot_key").isNotNull()).drop("__hot_key")
     cold_left = flagged.where(F.col("__hot_key").isNull()).drop("__hot_key")

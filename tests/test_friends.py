@@ -104,10 +104,9 @@ def test_hot_paths_change_nothing(spark, monkeypatch):
     assert {r.id: round(r.rank, 9) for r in pr.pagerank(v, e).collect()} == before_pr
 
 
-def test_components_hub_path(spark, monkeypatch):
-    # Made-up graph: a hub joined to every vertex of two chains, plus a separate chain.
+def test_components_hub(spark):
+    # Made-up graph: a hub joined to every vertex of a chain, plus a separate chain.
     import kestrel.operators.components as cc
-    monkeypatch.setattr(cc, "_threshold", lambda edge_count: 3)
     edges = [(100, i) for i in range(1, 40)] + [(i, i + 1) for i in range(1, 39)] + [(200, 201), (201, 202)]
     e = spark.createDataFrame(edges, "src long, dst long")
     v = spark.createDataFrame([(x,) for x in list(range(1, 40)) + [100, 200, 201, 202, 300]], "id long")
