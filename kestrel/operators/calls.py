@@ -117,10 +117,9 @@ def callee_links(calls: DataFrame) -> DataFrame:
     # a called itself, so a is in B(a): its calls to others, and calls back to a from its callees.
     self_callers = loops.select(F.col("b").alias("a"))
     others = w.where(F.col("src") != F.col("dst"))
-    outward = (others.join(self_callers, others.src == self_callers.a, "left_semi")
-               .select(F.col("src").alias("id"), F.col("n").alias("links")))
-    fwd = others.join(self_callers, others.src == self_callers.a, "left_semi").select(
-        F.col("src").alias("a"), F.col("dst").alias("b"))
+    from_self_callers = others.join(self_callers, others.src == self_callers.a, "left_semi")
+    outward = from_self_callers.select(F.col("src").alias("id"), F.col("n").alias("links"))
+    fwd = from_self_callers.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     back = others.select(F.col("src").alias("b"), F.col("dst").alias("a"), F.col("n").alias("links"))
     inward = fwd.join(back, ["a", "b"]).select(F.col("a").alias("id"), "links")
     parts = (loop_links.unionByName(outward).unionByName(inward).unionByName(_triangle_links(w)))
