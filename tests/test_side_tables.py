@@ -78,3 +78,11 @@ def test_classifier_job_writes_confusion_and_quarantine(spark, odd):
     split = spark.read.parquet(f"{run}/specimens")
     assert cm.agg({"n": "sum"}).first()[0] == split.where("split = 'test'").count()
     assert spark.read.parquet(f"{run}/quarantine").count() > 0
+
+
+def test_rerunning_a_load_gives_the_same_tables(spark, odd):
+    first = new_run(spark, "load_call_records", calls.load_call_records, odd)
+    second = new_run(spark, "load_call_records", calls.load_call_records, odd)
+    for part in ("calls", "quarantine"):
+        a, b = spark.read.parquet(f"{first}/{part}"), spark.read.parquet(f"{second}/{part}")
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
