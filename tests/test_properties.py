@@ -134,3 +134,33 @@ def test_common_friend_pairs_match_brute_force(spark, edges):
         canonical = canonical.where("src < 0")
     got = {(r.a, r.b): r.n for r in g.common_friends_pairs(canonical).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=30))
+def test_degree_tail_matches_counting(spark, counts):
+    made = spark.createDataFrame([(str(i), n) for i, n in enumerate(counts)], "id string, n long")
+    got = {r.t: r.callers for r in ops.degree_tail(made, step=7, stop=50).collect()}
+    assert got == {t: sum(1 for n in counts if n > t) for t in range(0, 50, 7)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 40), st.floats(0, 100, allow_nan=False)), min_size=1, max_size=30,
+                unique_by=lambda r: r[0]))
+def test_daily_return_matches_previous_calendar_day(spark, days):
+    import datetime as dt
+
+    from kestrel.operators import timeseries as ts
+
+    start = dt.date(2014, 2, 20)
+    rows = [("S", start + dt.timedelta(days=d), c) for d, c in days]
+    prices = spark.createDataFrame(rows, "symbol string, date date, close double")
+    by_day = {start + dt.timedelta(days=d): c for d, c in days}
+    want = {}
+    for day, c in by_day.items():
+        prev = by_day.get(day - dt.timedelta(days=1))
+        if prev is not None:
+            want[day] = None if prev == 0 else (c / prev - 1) * 100
+    got = {r.date: r.return_pct for r in ts.daily_return(prices).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-9 for k in want)
