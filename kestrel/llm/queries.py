@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.chat import format_chats
+from kestrel.llm.decontaminate import find_benchmark_passages
 from kestrel.llm.fitting import labelled_sample
 from kestrel.llm.language import fit_language, identify_language
 from kestrel.llm.licenses import scan_licenses
+from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import fit_quality, score_quality
 from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.session import table_path
 
+TOKENIZER = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
 TOXIC_FROM = 0.3  # a text counts as toxic from this score on
 
 
@@ -68,3 +73,18 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _read(spark, source_dir, "labels").where(~_held_out())
     found = score_quality(docs.select("doc_id", "text"), fit_quality(labelled_sample(docs, labels, "quality")))
     return found.select("doc_id", _held_out().alias("held_out"), "expected_grade", "reach")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    packed = pack_documents(_read(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

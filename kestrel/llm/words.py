@@ -34,7 +34,7 @@ class Words(NamedTuple):
         """Hashes of the words, or of the byte spans given instead."""
         starts = self.starts if starts is None else starts
         ends = self.ends if ends is None else ends
-        return mix((self.sums[ends] - self.sums[starts]) * _powers(_INVERSE, len(self.sums))[starts])
+        return hash_spans(self.sums, starts, ends)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -65,6 +65,11 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans from ``starts`` to ``ends`` (exclusive)."""
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
+
+
 def span_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes that start at each position, in order."""
     n = len(sums) - length
