@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from kestrel.llm.chat import format_chats
 from kestrel.llm.decontaminate import find_benchmark_passages
 from kestrel.llm.fitting import labelled_sample
+from kestrel.llm.jaccard import link_similar
 from kestrel.llm.language import fit_language, identify_language
 from kestrel.llm.licenses import scan_licenses
+from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import fit_quality, score_quality
 from kestrel.llm.toxicity import fit_toxicity, score_toxicity
@@ -34,6 +36,12 @@ def _distinct_labels(names: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(names)), ",")
 
 
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every embedding whose id is divisible by 20."""
+    vectors = _read(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
 def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged conversation that no longer one continues, in the chat template."""
     return format_chats(_read(spark, source_dir, "conversations"))
@@ -47,6 +55,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "word_shares")
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and number of near copies of every document, by runs of five words."""
+    return link_similar(_read(spark, source_dir, "documents"))
+
+
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences named in every document: fixed phrases by place, and what the rules add."""
     found = scan_licenses(_read(spark, source_dir, "documents"))
