@@ -16,6 +16,7 @@ from kestrel.llm.licenses import scan_licenses
 from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import fit_quality, score_quality
+from kestrel.llm.repeats import remove_repeats
 from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.session import table_path
 
@@ -101,3 +102,10 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(items.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that a document of smaller id has."""
+    found = remove_repeats(_read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
