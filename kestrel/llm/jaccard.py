@@ -27,11 +27,14 @@ NO_ID = -(1 << 63)  # stands for a null id
 
 def banding(threshold: float, recall: float, hashes: int = MAX_HASHES) -> tuple[int, int]:
     """(bands, rows): the most selective bands by which pairs at ``threshold`` meet with ``recall``."""
-    best = (1, 1)
-    for rows in range(1, hashes + 1):
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows))) if threshold < 1 else 1
+    best, rows = (1, 1), 1
+    while threshold ** rows > 1 / hashes:  # beyond that more bands than hashes are needed
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-min(threshold ** rows, 1 - 1e-9)))
         if bands * rows <= hashes:
             best = (bands, rows)
+        elif threshold == 1:
+            break
+        rows += 1
     return best
 
 

@@ -21,6 +21,7 @@ from kestrel.llm.words import word_blocks
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)  # bytes
 TERMS = 2048  # the terms that tell the labels apart best
+DEVIATIONS = 3.0  # what chance explains is left out, or long texts would add it up
 FACTORS = 4
 STEPS = 150
 
@@ -65,7 +66,8 @@ def fit_toxicity(sample: DataFrame) -> FactorizationMachine:
     every = np.bincount(np.concatenate(texts), minlength=BUCKETS)
     # Standard deviations by which a term's texts are more, or less, often toxic than all.
     apart = np.abs(ones - every * share) / np.sqrt(np.maximum(every, 1) * share * (1 - share) + 1)
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:TERMS])
+    chosen = np.argsort(-apart, kind="stable")[:TERMS]
+    chosen = np.sort(chosen[apart[chosen] >= DEVIATIONS])
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((len(y), len(chosen)), np.float32)
     for i, terms in enumerate(texts):
