@@ -109,7 +109,11 @@ def callee_links(calls: DataFrame) -> DataFrame:
     callees B(a) (a itself when a called itself). Repeats count, directions count separately
     and a callee's self-call is a link. Callers with no links get 0.
     """
-    w = cut_lineage(weighted_edges(calls))
+    return weighted_callee_links(cut_lineage(weighted_edges(calls)))
+
+
+def weighted_callee_links(w: DataFrame) -> DataFrame:
+    """``callee_links`` from materialised weighted edges (src, dst, n)."""
     loops = w.where(F.col("src") == F.col("dst")).select(F.col("src").alias("b"), F.col("n").alias("loop_n"))
     out_edges = w.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     # b = c: self-calls of a callee (including a's own when a called itself).
@@ -131,8 +135,9 @@ def callee_links(calls: DataFrame) -> DataFrame:
 
 def caller_score(calls: DataFrame) -> DataFrame:
     """(id, calls, links, score, no_links): calls made / callee links; NULL score when no links."""
-    made = calls_made(calls).withColumnRenamed("n", "calls")
-    links = callee_links(calls)
+    w = cut_lineage(weighted_edges(calls))  # both counts come from these, so the records are read once
+    made = w.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("calls"))
+    links = weighted_callee_links(w)
     return (made.join(links, "id", "left")
             .select("id", "calls", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"))
             .select("id", "calls", "links",
@@ -185,11 +190,15 @@ def calls_per_cell(calls: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Records that reached the collector more than ``lateness_seconds`` after the call started."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("start_date"), F.col("received_at"))
-    return (records.where(F.col("start_date").isNotNull() & (delay_us > F.lit(lateness_seconds * 1_000_000)))
+    """Records that reached the collector more than ``lateness_seconds`` after the call started.
+
+    Both times are taken as stored, whatever the session time zone.
+    """
+    delay = F.col("received_at") - F.col("start_date")
+    seconds = sum(F.extract(F.lit(unit), delay) * n for unit, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return (records.where(delay > F.make_dt_interval(secs=F.lit(lateness_seconds)))
             .select("serv_id", "calling_nbr", "start_date", "received_at",
-                    F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
+                    F.floor(seconds).cast("bigint").alias("delay_seconds")))
 
 
 def approx_distinct_per_day(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -222,3 +231,21 @@ def top_callees(weighted: DataFrame, k: int = 3) -> DataFrame:
     top = top_k_per_group(weighted, ["src"], [F.col("n").desc(), F.col("dst").asc()], k)
     return top.select(F.col("src").alias("id"), F.col("rank").cast("int"), F.col("dst").alias("callee"),
                       F.col("n").alias("calls"))
+
+
+def calls_by_cell_and_hour(calls: DataFrame) -> DataFrame:
+    """(msc, lac, cell_id, hour, calls): 24 rows for each cell; a NULL cell forms its own."""
+    cell = ["msc", "lac", "cell_id"]
+    by_hour = F.array(*[F.count_if(F.hour("start_date") == h) for h in range(24)])
+    return calls.groupBy(*cell).agg(by_hour.alias("n")).select(*cell, F.posexplode("n").alias("hour", "calls"))
+
+
+def retention(calls: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_later, callers, share) by the week, from Monday, of each caller's first record."""
+    week = F.trunc(F.to_date("start_date"), "week")
+    weeks = calls.groupBy("calling_nbr").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = (weeks.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", later)
+              .agg(F.count("*").alias("callers")))
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("callers"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "weeks_later", "callers", (F.col("callers") / cohort).alias("share"))

@@ -2,11 +2,12 @@
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is
 a grouped minimum and a join, so it scales with the edge count. A star centre may end up
-adjacent to a large share of all vertices; its neighbourhood is a skewed partition of a
-sort-merge join against one row per vertex, which adaptive execution's skew-join handling
-splits across tasks (a per-round broadcast split measured twice as slow here). The edge
-set shrinks to one star per component, centred on the component's smallest id. Every round is checkpointed in
-the shared checkpoint folder, which keeps the lineage short and survives executor loss.
+adjacent to a large share of all vertices. The minima are therefore materialised before the
+join: with no aggregate between its shuffles and itself, adaptive execution can split such a
+centre's rows over tasks. The edge set shrinks to one star per component, centred on the
+component's smallest id. Every round is checkpointed in the shared checkpoint folder, which
+keeps the lineage short and survives executor loss; a session that sets
+``spark.cleaner.referenceTracking.cleanCheckpoints`` frees the data of earlier rounds.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     # Link every larger neighbour of u to the smallest member of u's closed neighbourhood.
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    m = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = cut_lineage(sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     out = sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
     return out.select(high_end("x", "y").alias("hi"), low_end("x", "y").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Link u and its smaller neighbours to the smallest of them.
-    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    m = cut_lineage(e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")))
     joined = e.join(m, e.hi == m.u)
     spokes = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("x"), F.col("m").alias("y"))
     centre = m.select(F.col("u").alias("x"), F.col("m").alias("y"))
@@ -55,7 +56,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = cut_lineage(e)
     previous_count = e.count()
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
+        nxt = cut_lineage(_small_star(cut_lineage(_large_star(e))))
         count = nxt.count()
         if count == previous_count and nxt.join(e, ["hi", "lo"], "left_anti").isEmpty():
             labels = nxt.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

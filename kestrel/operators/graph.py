@@ -84,13 +84,15 @@ def _salted_sides(sym: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     A middle with degree d gets ceil(d / block) salt buckets. Left rows go to one bucket by
     a hash of the neighbour; right rows are copied to every bucket of their middle. Each
     task then pairs at most ``block`` left rows with the middle's neighbours, instead of one
-    task pairing all d x d.
+    task pairing all d x d. Every middle above ``block`` is split, however many there are: their
+    counts are materialised and joined like any table, so Spark broadcasts them if they are few
+    and splits a hub's rows over tasks if not.
     """
     counts = sym.groupBy(F.col("src").alias("b")).agg(F.count("*").alias("deg"))
-    hot = hot_keys(counts, "b", "deg", min_count=block)
-    hot = hot.select("b", F.ceil(F.col("deg") / F.lit(block)).cast("int").alias("buckets"))
+    hot = cut_lineage(counts.where(F.col("deg") > F.lit(block))
+                      .select("b", F.ceil(F.col("deg") / F.lit(block)).cast("int").alias("buckets")))
     with_b = (sym.select(F.col("src").alias("b"), F.col("dst").alias("x"))
-              .join(F.broadcast(hot), "b", "left")
+              .join(hot, "b", "left")
               .withColumn("buckets", F.coalesce("buckets", F.lit(1))))
     left = with_b.select("b", F.col("x").alias("a"),
                          F.pmod(F.xxhash64("x"), F.col("buckets")).cast("int").alias("salt"))
@@ -136,10 +138,14 @@ def common_friends_of(canonical: DataFrame, vertex) -> DataFrame:
     return first.join(second, "b").groupBy("a", "c").agg(F.count("*").alias("n"))
 
 
-def friend_suggestions(canonical: DataFrame, k: int = 5) -> DataFrame:
+def friend_suggestions(canonical: DataFrame, k: int = 5, groups: DataFrame | None = None) -> DataFrame:
     """(member_id, rank, suggested_id, common): top ``k`` non-neighbours by shared neighbours,
-    ties to the smaller id."""
+    ties to the smaller id. With ``groups`` (id, group) only members of one group are suggested
+    to each other."""
     counts = common_friends_ordered(canonical)
+    if groups is not None:
+        a, c = (groups.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")) for end in "ac")
+        counts = counts.join(a, "a").join(c, "c").where("a_group = c_group").select("a", "c", "n")
     sym = symmetric_edges(canonical)
     candidates = counts.join(sym, (counts.a == sym.src) & (counts.c == sym.dst), "left_anti")
     top = top_k_per_group(candidates, ["a"], [F.col("n").desc(), F.col("c").asc()], k)

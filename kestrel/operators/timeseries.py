@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import month_start, next_day
@@ -91,3 +91,24 @@ def return_volatility(returns: DataFrame) -> DataFrame:
     r = returns.where(F.col("return_pct").isNotNull())
     return r.groupBy("symbol").agg(F.count("*").alias("days"), F.avg("return_pct").alias("mean_return"),
                                    F.stddev_samp("return_pct").alias("volatility"))
+
+
+def monthly_bars(daily: DataFrame) -> DataFrame:
+    """(symbol, month, open, high, low, close, volume, days) from one row per symbol and day."""
+    return daily.groupBy("symbol", month_start("date").alias("month")).agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("days"))
+
+
+def max_drawdown(daily: DataFrame) -> DataFrame:
+    """(symbol, peak_date, trough_date, drawdown_pct): the deepest fall below an earlier peak.
+
+    Prices of 0 or less are left out. Ties go to the earliest low and its latest peak day.
+    """
+    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    price, peak = F.col("adj_close"), F.col("peak")
+    falls = (daily.where(price > 0).withColumn("peak", F.max(price).over(so_far))
+             .withColumn("peak_date", F.last(F.when(price == peak, F.col("date")), ignorenulls=True).over(so_far))
+             .withColumn("fall", (price / peak - 1) * 100))
+    lowest = falls.groupBy("symbol").agg(F.min(F.struct("fall", "date", "peak_date")).alias("x"))
+    return lowest.select("symbol", "x.peak_date", F.col("x.date").alias("trough_date"), F.col("x.fall").alias("drawdown_pct"))

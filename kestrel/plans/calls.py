@@ -11,7 +11,7 @@ from kestrel.operators.components import connected_components
 from kestrel.operators.pagerank import pagerank
 from kestrel.operators.relational import approx_quantiles
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
-from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_records, split_call_records
+from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_files, read_call_records, split_call_records
 
 SAMPLE_SEED = 1234
 SAMPLE_FRACTION = 0.01
@@ -27,15 +27,26 @@ def _calls(spark: SparkSession, source_dir: str, columns: list[str] | None = Non
 
 
 def load_call_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate raw records, write the clean call table and the quarantine; return the clean table.
+    """Validate raw records, write the clean call table and the quarantine; return the clean table."""
+    return _load(_raw(spark, source_dir), run_dir(spark, "load_call_records"))
 
-    Each run writes into its own new folder, and Spark commits a folder only when every task
-    has finished, so a rerun or a restart after a stop gives the same tables.
+
+def load_call_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same from comma-separated files, whose headers say which column is which."""
+    return _load(read_call_files(spark, path), run_dir(spark, "load_call_record_files")).drop("received_at")
+
+
+def _load(raw: DataFrame, out: str) -> DataFrame:
+    """Write both tables to the new folder ``out``, then the table ``complete`` with their row counts.
+
+    A folder without ``complete`` is what a stopped run left; running again gives the same
+    tables in a folder of its own.
     """
-    clean, quarantine = split_call_records(_raw(spark, source_dir))
-    out = run_dir(spark, "load_call_records")
-    write_table(quarantine, f"{out}/quarantine")
-    return write_table(clean, f"{out}/calls")
+    clean, quarantine = split_call_records(raw)
+    rejected = write_table(quarantine, f"{out}/quarantine")
+    calls = write_table(clean, f"{out}/calls")
+    write_table(calls.sparkSession.createDataFrame([(calls.count(), rejected.count())], "calls long, rejected long"), f"{out}/complete")
+    return calls
 
 
 def call_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +171,8 @@ def call_graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_call_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that arrived more than an hour after the call started."""
     raw = _raw(spark, source_dir).select("serv_id", "calling_nbr", "start_date", "received_at")
-    return ops.late_records(raw.dropDuplicates(["serv_id"]))
+    # Copies are equal, so the few late rows can be picked before copies are looked for.
+    return ops.late_records(raw).dropDuplicates(["serv_id"])
 
 
 def approx_distinct_numbers_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,3 +208,15 @@ def calls_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_callees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each caller's three most-called numbers."""
     return ops.top_callees(ops.weighted_edges(_calls(spark, source_dir)), 3)
+
+
+def call_hourly_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls of every cell in each hour of the day, quiet hours included."""
+    calls = _calls(spark, source_dir, ["msc", "lac", "cell_id", "start_date"])
+    return ops.calls_by_cell_and_hour(calls.where(F.col("start_date").isNotNull()))
+
+
+def caller_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the callers who first called in a week, how many call again in each later week."""
+    calls = _raw(spark, source_dir).select("calling_nbr", "called_nbr", "start_date").dropna()
+    return ops.retention(calls)

@@ -128,3 +128,20 @@ FROM calls WHERE start_date IS NOT NULL GROUP BY 1"""
 TOP_CALLEES_SQL = f"""WITH {_CALLS}, w AS (SELECT calling_nbr AS src, called_nbr AS dst, count(*) AS n FROM calls GROUP BY 1, 2)
 SELECT src AS id, CAST(k AS INTEGER) AS rank, dst AS callee, n AS calls FROM (
   SELECT *, row_number() OVER (PARTITION BY src ORDER BY n DESC, dst) AS k FROM w) WHERE k <= 3"""
+
+CALL_HOURLY_HEATMAP_SQL = f"""WITH c AS (
+  SELECT DISTINCT serv_id, msc, lac, cell_id, start_date FROM call_records
+  WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL AND start_date IS NOT NULL),
+cells AS (SELECT DISTINCT msc, lac, cell_id FROM c)
+SELECT k.msc, k.lac, k.cell_id, CAST(h.hour AS INTEGER) AS hour, count(c.serv_id) AS calls
+FROM cells k CROSS JOIN range(24) h(hour) LEFT JOIN c ON c.msc = k.msc AND c.lac = k.lac
+  AND c.cell_id IS NOT DISTINCT FROM k.cell_id AND hour(c.start_date) = h.hour
+GROUP BY 1, 2, 3, 4"""
+
+CALLER_RETENTION_SQL = """WITH w AS (
+  SELECT DISTINCT calling_nbr, CAST(date_trunc('week', start_date) AS DATE) AS week FROM call_records
+  WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL AND start_date IS NOT NULL),
+f AS (SELECT calling_nbr, min(week) AS cohort_week FROM w GROUP BY 1),
+n AS (SELECT cohort_week, count(*) AS size FROM f GROUP BY 1)
+SELECT f.cohort_week, CAST((w.week - f.cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS callers, count(*) / any_value(n.size) AS share
+FROM w JOIN f USING (calling_nbr) JOIN n ON n.cohort_week = f.cohort_week GROUP BY 1, 2"""

@@ -179,3 +179,9 @@ def friend_clustering_coefficient(spark: SparkSession, source_dir: str) -> DataF
     """Local clustering coefficient of every member with a friend."""
     graph = cut_lineage(_graph(spark, source_dir))
     return g.clustering_coefficient(graph, g.list_triangles(graph))
+
+
+def friend_suggestions_by_university(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five non-friends of the same university with the most friends in common."""
+    groups = read_members(spark, source_dir).select(F.col("member_id").alias("id"), F.col("university").alias("group"))
+    return g.friend_suggestions(cut_lineage(_graph(spark, source_dir)), SUGGESTIONS, groups.dropna())

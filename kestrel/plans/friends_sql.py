@@ -95,3 +95,10 @@ deg AS (SELECT src AS id, count(*) AS degree FROM s GROUP BY src)
 SELECT deg.id, deg.degree, CAST(coalesce(per.n, 0) AS BIGINT) AS triangles,
        CASE WHEN deg.degree >= 2 THEN coalesce(per.n, 0) / (deg.degree * (deg.degree - 1) / 2) END AS coefficient
 FROM deg LEFT JOIN per ON per.id = deg.id"""
+
+FRIEND_SUGGESTIONS_BY_UNIVERSITY_SQL = f"""WITH {_F},
+cf AS (SELECT x.src AS a, y.dst AS c, count(*) AS n FROM s x JOIN s y ON y.src = x.dst WHERE x.src <> y.dst GROUP BY 1, 2),
+cand AS (SELECT cf.* FROM cf JOIN members ma ON ma.member_id = cf.a JOIN members mc ON mc.member_id = cf.c AND mc.university = ma.university
+         WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.src = cf.a AND s.dst = cf.c)),
+ranked AS (SELECT a, c, n, CAST(row_number() OVER (PARTITION BY a ORDER BY n DESC, c) AS INTEGER) AS rank FROM cand)
+SELECT a AS member_id, rank, c AS suggested_id, n AS common FROM ranked WHERE rank <= 5"""

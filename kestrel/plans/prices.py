@@ -167,3 +167,13 @@ def approx_return_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def return_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each instrument's daily returns."""
     return ts.return_volatility(ts.daily_return(_daily(spark, source_dir, ["close"])))
+
+
+def monthly_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open, high, low, close and volume of every instrument and month."""
+    return ts.monthly_bars(_daily(spark, source_dir, ["open", "high", "low", "close", "volume"]))
+
+
+def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every instrument's deepest fall from an earlier peak."""
+    return ts.max_drawdown(_daily(spark, source_dir, ["adj_close"]))

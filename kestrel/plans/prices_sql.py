@@ -80,3 +80,15 @@ SELECT symbol, date, CAST(k AS INTEGER) AS rank, close, volume FROM (
 RETURN_VOLATILITY_SQL = f"""WITH r AS ({DAILY_RETURN_SQL})
 SELECT symbol, count(*) AS days, avg(return_pct) AS mean_return, stddev_samp(return_pct) AS volatility
 FROM r WHERE return_pct IS NOT NULL GROUP BY 1"""
+
+MONTHLY_PRICE_BARS_SQL = f"""WITH {_P}
+SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, arg_min(open, date) AS open, max(high) AS high, min(low) AS low,
+  arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS days
+FROM daily GROUP BY 1, 2"""
+
+MAX_DRAWDOWN_SQL = f"""WITH {_P},
+p AS (SELECT symbol, date, adj_close, max(adj_close) OVER (PARTITION BY symbol ORDER BY date) AS peak FROM daily WHERE adj_close > 0),
+f AS (SELECT *, (adj_close / peak - 1) * 100 AS fall FROM p),
+t AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall, date) = 1)
+SELECT t.symbol, max(p.date) AS peak_date, any_value(t.date) AS trough_date, any_value(t.fall) AS drawdown_pct
+FROM t JOIN p ON p.symbol = t.symbol AND p.date <= t.date AND p.adj_close = t.peak GROUP BY 1"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +27,35 @@ REQUIRED_CALL_FIELDS = ["calling_nbr", "called_nbr", "start_date"]
 
 
 def read_call_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw call records with the declared schema. CSV input needs a header row."""
-    reader = spark.read.schema(CALL_RECORD_SCHEMA)
+    """Read raw call records with the declared schema. For CSV see ``read_call_files``."""
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
-    return reader.format(fmt).load(path).select(*CALL_COLUMNS)
+        return read_call_files(spark, path)
+    return spark.read.schema(CALL_RECORD_SCHEMA).format(fmt).load(path).select(*CALL_COLUMNS)
+
+
+def read_call_files(spark: SparkSession, path: str) -> DataFrame:
+    """Call records from comma-separated files, each with a header naming its columns.
+
+    Names may be in any order and case. ``received_at`` may be absent, and is then NULL; a
+    file that lacks another column is an error. Empty fields are NULL; quotes are doubled
+    inside quoted text. Files with the same header are read together.
+    """
+    text = (spark.read.option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
+            .option("mode", "FAILFAST").option("header", True))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        header = tuple(name.strip().lower() for name in text.csv(file).columns)
+        if lacking := [c for c in CALL_COLUMNS if c not in header and c != "received_at"]:
+            raise ValueError(f"{file} lacks the columns {', '.join(lacking)}")
+        by_header.setdefault(header, []).append(file)
+    parts = []
+    for header, files in by_header.items():
+        rows = text.schema(", ".join(f"`{name}` string" for name in header)).csv(files)
+        parts.append(rows.select(*[(F.nullif(F.col(f.name), F.lit("")) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name)
+                                   for f in CALL_RECORD_SCHEMA.fields]))
+    if not parts:
+        return spark.createDataFrame([], CALL_RECORD_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def call_reject_reason(fields: list[str] = REQUIRED_CALL_FIELDS):

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 
 def _tokens(c: Column) -> Column:
-    """Comma-separated tokens, trimmed, with blank ones dropped."""
-    return F.filter(F.transform(F.split(c, ","), lambda t: F.trim(t)), lambda t: t != "")
+    """Comma-separated tokens exactly as written, without blank ones."""
+    return F.filter(F.split(c, ","), lambda t: F.trim(t) != "")
 
 
 def parse_packed_scores(lines: DataFrame, col: str = "value") -> DataFrame:
     """(id, score) pairs from packed score lines; every line counts."""
     parts = F.split(F.col(col), r"\|\|", 2)
-    ids = F.transform(_tokens(parts[0]), lambda t: F.regexp_replace(t, "^[\"']|[\"']$", ""))
+    # Spaces around the quotes are not part of an id, those inside are.
+    ids = F.transform(_tokens(parts[0]), lambda t: F.regexp_replace(t, "^ *[\"']|[\"'] *$", ""))
     scores = F.transform(_tokens(F.element_at(parts, 2)), lambda t: t.cast("double"))
     # The checks sit inside the value that is exploded, so they cannot be pruned away.
     pairs = (F.when(F.size(parts) < 2, F.raise_error(F.lit("packed score line without '||'")))

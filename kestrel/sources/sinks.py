@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 
 def write_delimited(df: DataFrame, path: str, files: int = 2, sep: str = ",") -> None:
-    """Write rows as ``sep``-joined text lines, no header, NULL as an empty field, from exactly
-    ``files`` partitions (one file each when every partition has rows)."""
-    (df.repartition(files).write.mode("errorifexists")
-     .option("header", False).option("sep", sep).option("nullValue", "").option("emptyValue", "")
-     .csv(path))
+    """Write rows as ``sep``-joined text lines, no header, NULL as an empty field, in exactly
+    ``files`` files. Each is written by itself, as Spark leaves out files without rows, so
+    ``df`` should be a written table or otherwise cheap to read again."""
+    for i in range(files):
+        part = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(files)) == i).repartition(1)
+        (part.write.mode("append" if i else "errorifexists")
+         .option("header", False).option("sep", sep).option("nullValue", "").option("emptyValue", "")
+         .csv(path))
 
 
 class KeyedParquetStore:

@@ -10,7 +10,7 @@ values again without changing the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,6 +58,11 @@ def current_calls_per_caller(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.parquet(log).groupBy("id").agg(F.max("n").alias("n"))
 
 
+def _clock_hour(time: str) -> Column:
+    """The full hour of a time as stored; truncating would go through the session time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def hourly_volume_to_log(stream: DataFrame, log: str, checkpoint: str,
                          lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Calls per clock hour of call start and caller, late records included.
@@ -71,7 +76,7 @@ def hourly_volume_to_log(stream: DataFrame, log: str, checkpoint: str,
     # the reported hour is the wall-clock hour itself, whatever the session time zone.
     cells = (stream.where(F.col("calling_nbr").isNotNull() & F.col("called_nbr").isNotNull()
                           & F.col("start_date").isNotNull())
-             .select("serv_id", "calling_nbr", F.date_trunc("hour", "start_date").cast("timestamp_ntz").alias("window_start"),
+             .select("serv_id", "calling_nbr", _clock_hour("start_date").alias("window_start"),
                      F.col("start_date").cast("timestamp").alias("event_time"))
              .withWatermark("event_time", lateness)
              .dropDuplicates(["serv_id", "event_time"])
@@ -83,8 +88,11 @@ def hourly_volume_to_log(stream: DataFrame, log: str, checkpoint: str,
 
 
 def current_hourly_volume(spark: SparkSession, log: str) -> DataFrame:
-    """(window_start, calls, callers) from the hourly change log."""
+    """(window_start, calls, callers) from the hourly change log.
+
+    Where the session's time zone is off by a part of an hour, or changes its clocks, a stored
+    hour spans two event hours, so callers are counted once for both."""
     cells = (spark.read.parquet(log).groupBy("event_hour", "window_start", "calling_nbr")
              .agg(F.max("calls").alias("calls")))
     return cells.groupBy("window_start").agg(F.sum("calls").cast("bigint").alias("calls"),
-                                             F.count("*").alias("callers"))
+                                             F.count_distinct("calling_nbr").alias("callers"))
