@@ -40,13 +40,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    left = remove_repeats(docs).select(F.col("doc_id").alias("id"), "text_hash", "n_bytes", "spans", "kept")
+    # Only changed texts travel to the join; the others are in ``docs``.
+    left = remove_repeats(docs).where((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0)).select(
+        F.col("doc_id").alias("id"), "text_hash", F.when(F.size("spans") > 0, F.col("kept")).alias("kept"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("text_hash"))
     # A cut may leave half a character, which is no text.
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�")))
+    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�")))
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    found = docs.join(left, same).where((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    return found.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    return docs.join(left, same).select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
