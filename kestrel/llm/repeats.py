@@ -23,6 +23,7 @@ LENGTH = 50
 GRAM = 18
 WINDOW = LENGTH - GRAM + 1  # hashes in a passage; also the most passages in one string
 GROUP_BYTES = 8 << 20  # text handled at once
+SLICE = 1 << 14  # strings whose passages are marked at once
 PLACE = np.uint64((1 << 21) - 1)  # low bits of a hash, which give way to its place in a block
 LAST_ID = (1 << 63) - 1  # stands for a null id
 
@@ -209,12 +210,19 @@ def _without_repeats(group: tuple, docs: pd.DataFrame, repeated: pd.DataFrame) -
     bits = bits[first][same]
     # A string that a smaller id in this group has too is repeated as a whole.
     bits[texts.ids[texts.doc[first[same]]] < texts.ids[texts.doc]] = np.uint64((1 << WINDOW) - 1)
+    # How many more repeated passages cover a byte than the one before, from a slice of strings at a time.
+    cover = np.zeros(len(texts.data) + 1, np.int32)
     some = np.flatnonzero(bits)
-    string, place = np.nonzero((bits[some][:, None] >> np.arange(WINDOW, dtype=np.uint64)) & np.uint64(1))
-    inside = place < texts.count[some][string]
-    starts = texts.first[some][string[inside]] + place[inside]
-    n = len(texts.data) + 1
-    gone = np.cumsum(np.bincount(starts, minlength=n) - np.bincount(starts + LENGTH, minlength=n))[:-1] > 0
+    for at in range(0, len(some), SLICE):
+        part = some[at:at + SLICE]
+        string, place = np.nonzero((bits[part][:, None] >> np.arange(WINDOW, dtype=np.uint64)) & np.uint64(1))
+        inside = place < texts.count[part][string]
+        starts = texts.first[part][string[inside]] + place[inside]
+        if len(starts):
+            begin, new = starts[0], np.bincount(starts - starts[0]).astype(np.int32)
+            cover[begin:begin + len(new)] += new
+            cover[begin + LENGTH:begin + LENGTH + len(new)] -= new
+    gone = np.cumsum(cover, out=cover)[:-1] > 0
     rows = []
     for i, h, a, b in zip(texts.ids.tolist(), texts.hashes.tolist(), np.r_[0, texts.ends[:-1]].tolist(), texts.ends.tolist()):
         here = gone[a:b]
