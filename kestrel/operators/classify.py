@@ -14,7 +14,7 @@ import math
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,14 +36,13 @@ def assign_folds(df: DataFrame, key: str, folds: int = 3, seed=FOLD_SEED) -> Dat
     return df.withColumn("fold", F.floor(F.lit(folds) * unit_hash(key, seed)).cast("int"))
 
 
-def label_index(df: DataFrame, cls: str, by_value: bool = False) -> DataFrame:
-    """(class, label, n): 0.0 for the most frequent class, ties by ascending class text; with
-    ``by_value`` the classes are numbered in ascending order of their own value.
+def label_index(df: DataFrame, cls: str) -> DataFrame:
+    """(class, label, n): 0.0 for the most frequent class, ties by ascending class text.
 
     One row per class, so the window runs over a table the size of the model.
     """
     counts = df.groupBy(cls).agg(F.count("*").alias("n"))
-    w = Window.orderBy(F.col(cls).asc()) if by_value else Window.orderBy(F.col("n").desc(), F.col(cls).asc())
+    w = Window.orderBy(F.col("n").desc(), F.col(cls).asc())
     return counts.select(cls, (F.row_number().over(w) - 1).cast("double").alias("label"), "n")
 
 
@@ -57,11 +56,6 @@ def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFr
     return VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="error").transform(df)
 
 
-def array_features(df: DataFrame, col: str = "features", out: str = "features") -> DataFrame:
-    """An array<double> column as a dense ML vector."""
-    return df.withColumn(out, array_to_vector(F.col(col)))
-
-
 def fit(train: DataFrame, smoothing: float = 1.0, label: str = "label", features: str = "features") -> NaiveBayesModel:
     """Spark ML's multinomial naive Bayes; rejects zero smoothing when a class never sees a
     feature, where its probabilities would be NaN."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import classify as nb
+from kestrel.operators.sparse_bayes import fit_sparse, predict_sparse
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
 from kestrel.sources.specimens import MEASUREMENTS, read_specimens, split_specimens
-from kestrel.sources.vectors import dense_features, read_labelled_vectors, split_vectors
+from kestrel.sources.vectors import read_labelled_vectors, split_vectors
 
 SMOOTHING = 1.0
 
@@ -146,33 +147,24 @@ def load_labelled_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _vector_split(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_labelled_vectors(spark, table_path(source_dir, "labelled_vectors")).dropDuplicates(["vec_id"])
-    dense = raw.select("vec_id", F.col("label").alias("cls"), "size", dense_features().alias("x"))
-    return cut_lineage(nb.assign_split(dense, "vec_id"))
+    return cut_lineage(nb.assign_split(raw, "vec_id"))
 
 
-def _vector_model(split: DataFrame):
-    train = split.where(F.col("split") == "train")
-    index = cut_lineage(nb.label_index(train, "cls", by_value=True))
-    rows = nb.array_features(nb.with_labels(train, index, "cls"), "x", "features")
-    return nb.fit(rows, SMOOTHING), index
+def _vector_model(split: DataFrame) -> DataFrame:
+    size = split.agg(F.max("size")).first()[0] or 0
+    return fit_sparse(split.where(F.col("split") == "train"), size, SMOOTHING)
 
 
 def vector_naive_bayes_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parameters of the smoothing-1 model on the training sparse vectors."""
-    split = _vector_split(spark, source_dir)
-    model, index = _vector_model(split)
-    size = model.numFeatures
-    params = nb.model_parameters(model, index, "cls", [str(j) for j in range(size)])
-    return params.select(F.col("cls").alias("label"), F.col("feature").cast("int"), "log_prior", "log_likelihood")
+    return _vector_model(_vector_split(spark, source_dir))
 
 
 def vector_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split sparse vectors 60/40, train with smoothing 1 and report test accuracy."""
     split = _vector_split(spark, source_dir)
-    model, index = _vector_model(split)
-    test = nb.array_features(split.where(F.col("split") == "test"), "x", "features")
-    pred = nb.predict(model, test, index, "cls")
-    acc = nb.accuracy(pred, "cls", "predicted").first()["accuracy"]
+    pred = predict_sparse(cut_lineage(_vector_model(split)), split.where(F.col("split") == "test"), "vec_id")
+    acc = nb.accuracy(pred, "label", "predicted").first()["accuracy"]
     counts = split.groupBy().agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
                                  F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"))
     return counts.select("train_rows", "test_rows", F.lit(acc).cast("double").alias("accuracy"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import classify as nb
+from kestrel.operators.sparse_bayes import fit_sparse, predict_sparse
 from kestrel.plans import species as plans
 from kestrel.plans import species_sql as sql
 from tests.oracle import assert_same
@@ -39,6 +40,16 @@ def test_labels_most_frequent_first_ties_by_name(spark):
     assert got == [("c", 0.0), ("a", 1.0), ("b", 2.0)]
 
 
+def test_sparse_rows_without_entries_go_by_the_prior(spark):
+    # Made-up samples: class 1 is the more frequent one; feature 0 marks class 0.
+    df = spark.createDataFrame([(1, 0.0, [0], [9.0]), (2, 1.0, [1], [9.0]), (3, 1.0, [], []), (4, 1.0, None, None)],
+                               "vec_id long, label double, indices array<int>, values array<double>")
+    model = fit_sparse(df, 2)
+    got = {(r.label, r.feature): round(math.exp(r.log_likelihood), 9) for r in model.collect()}
+    assert got == {(0.0, 0): round(10 / 11, 9), (0.0, 1): round(1 / 11, 9), (1.0, 0): round(1 / 11, 9), (1.0, 1): round(10 / 11, 9)}
+    assert {r.vec_id: r.predicted for r in predict_sparse(model, df, "vec_id").collect()} == {1: 0.0, 2: 1.0, 3: 1.0, 4: 1.0}
+
+
 def test_split_is_independent_of_partitioning(spark):
     df = spark.range(0, 2000).withColumnRenamed("id", "k")
     a = nb.assign_split(df, "k").select("k", "split")
