@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def predict(model: NaiveBayesModel, df: DataFrame, index: DataFrame, cls: str) -
             .drop("rawPrediction"))
 
 
+def fit_classifier(train: DataFrame, cls: str, columns: list[str], smoothing: float = 1.0) -> PipelineModel:
+    """One fitted model from the measurement ``columns`` to a class name in ``predicted``.
+
+    It can be saved with ``write()`` and loaded again, and needs no class column to predict.
+    """
+    index = label_index(train, cls)
+    names = [row[cls] for row in index.orderBy("label").collect()]  # one row per class
+    model = fit(assemble(with_labels(train, index, cls), columns), smoothing)
+    return PipelineModel([VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="error"), model,
+                          IndexToString(inputCol="prediction", outputCol="predicted", labels=names)])
+
+
 def accuracy(pred: DataFrame, actual: str, predicted: str) -> DataFrame:
     """(accuracy): share of rows whose prediction equals the actual class; NULL for no rows."""
     hit = F.coalesce((F.col(actual) == F.col(predicted)).cast("double"), F.lit(0.0))

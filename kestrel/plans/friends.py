@@ -132,12 +132,12 @@ def triangle_membership(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.triangle_membership(g.list_triangles(_graph(spark, source_dir)))
 
 
-def triangle_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every member with its attributes and triangle count, zero included."""
+def triangle_count(spark: SparkSession, source_dir: str, absent: int | None = 0) -> DataFrame:
+    """Every member with its attributes and triangle count; ``absent`` for members in no triangle."""
     members = read_members(spark, source_dir)
     per = g.triangle_membership(g.list_triangles(_graph(spark, source_dir)))
     return (members.select(F.col("member_id").alias("id"), "name", "age", "gender", "university")
-            .join(per, "id", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
+            .join(per, "id", "left").withColumn("n", F.coalesce("n", F.lit(absent)).cast("bigint")))
 
 
 def approx_triangle_total(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _trained(split: DataFrame, smoothing: float = SMOOTHING):
-    """(model, label index, labelled training rows) for one smoothing."""
+    """(model, label index) for one smoothing."""
     train = split.where(F.col("split") == "train")
     index = cut_lineage(nb.label_index(train, "species"))
     rows = nb.assemble(nb.with_labels(train, index, "species"), MEASUREMENTS)

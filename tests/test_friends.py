@@ -113,3 +113,9 @@ def test_components_hub(spark):
     labels = {r.id: r.component for r in cc.connected_components(v, e).collect()}
     assert {labels[x] for x in list(range(1, 40)) + [100]} == {1}
     assert {labels[x] for x in (200, 201, 202)} == {200} and labels[300] == 300
+
+
+def test_members_in_no_triangle_can_have_null(spark, sf001):
+    zero = {r.id: r.n for r in plans.triangle_count(spark, sf001).collect()}
+    null = {r.id: r.n for r in plans.triangle_count(spark, sf001, absent=None).collect()}
+    assert 0 in zero.values() and null == {i: n or None for i, n in zero.items()}

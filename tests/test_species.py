@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kestrel.operators import classify as nb
@@ -34,6 +35,15 @@ def test_zero_smoothing_rejected_when_a_feature_sum_is_zero(spark):
         nb.fit(rows, 0.0)
 
 
+def test_fitted_classifier_can_be_saved_and_loaded(spark, tmp_path):
+    # Made-up two-feature samples; the rows to predict have no class.
+    train = spark.createDataFrame([("b", 2.0, 0.0), ("b", 3.0, 0.0), ("a", 1.0, 4.0)], "species string, x0 double, x1 double")
+    nb.fit_classifier(train, "species", ["x0", "x1"]).write().save(str(tmp_path / "model"))
+    new = spark.createDataFrame([(1, 5.0, 0.0), (2, 0.0, 5.0)], "id long, x0 double, x1 double")
+    got = PipelineModel.load(str(tmp_path / "model")).transform(new)
+    assert {r.id: r.predicted for r in got.collect()} == {1: "b", 2: "a"}
+
+
 def test_labels_most_frequent_first_ties_by_name(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "species string")
     got = [(r.species, r.label) for r in nb.label_index(df, "species").orderBy("label").collect()]
