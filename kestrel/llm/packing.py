@@ -1,8 +1,10 @@
 """Pack tokenized texts into sequences of a fixed length, by best fit and bin completion.
 
-Texts are packed in groups of some thousand sequences, inside the task that tokenizes them,
-so nothing is shuffled and a group wastes at most part of a sequence more than a packing of
-everything. Best fit decreasing gives a first packing. If that takes more sequences than the
+Texts are packed in groups of some thousand sequences, inside the task that tokenizes them.
+They are dealt to groups by a hash, so that each group has about the whole table's mix of
+lengths, however the table is stored, and texts that fill each other's sequences meet. What
+a group wastes beyond a packing of everything comes from chance differences between these
+mixes. Best fit decreasing gives a first packing. If that takes more sequences than the
 tokens need, bin completion (Korf, 2003) looks for a better one: it fills one sequence at a
 time around the longest text left, tries only fillings that no other dominates, and gives up
 a branch when its waste rules out an improvement.
@@ -163,8 +165,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         if rows:
             yield pack(rows, task, group)
 
-    # Ids travel as text, which holds nulls and every number exactly.
+    # Ids travel as text, which holds nulls and every number exactly. Sorted by the hash, a
+    # task's groups are mixed as well, and the same when it runs again.
     kind = docs.schema["doc_id"].dataType
-    read = docs.select(F.col("doc_id").cast("string").alias("row"), text.alias("text")).coalesce(tasks)
+    place = F.xxhash64("row", "text")
+    read = (docs.select(F.col("doc_id").cast("string").alias("row"), text.alias("text"))
+            .repartition(tasks, place).sortWithinPartitions(place))
     packed = read.mapInPandas(run, "row string, piece int, start long, length long, ids binary, sequence_id long, offset long")
     return packed.select(F.col("row").cast(kind).alias("doc_id"), "piece", "start", "length", "ids", "sequence_id", "offset")

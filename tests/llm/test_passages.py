@@ -105,6 +105,17 @@ def test_packed_ids_round_trip(spark, tokenizer_file):
     assert packing.pack_documents(empty(spark), tokenizer_file).collect() == []
 
 
+def test_texts_stored_by_length_share_sequences(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_BYTES", 64 << 10)  # several groups
+    lengths = [130 + i % 30 for i in range(600)] + [70 + i % 25 for i in range(600)]
+    docs = spark.createDataFrame([(i, " a" * n) for i, n in enumerate(lengths)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, tokenizer_file, capacity=256).collect()
+    assert sorted(r.length for r in rows) == sorted(n + 1 for n in lengths)
+    assert len({r.sequence_id >> 40 for r in rows}) > 1
+    # Each long text has room for one short one; packed apart they take 800 sequences.
+    assert len({r.sequence_id for r in rows}) < 660
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 100), max_size=60))
 def test_bins_hold_every_item_once(lengths):
