@@ -27,6 +27,7 @@ CAPACITY = 2048
 GROUP_TOKENS = 8 << 20  # tokens packed at once, which bounds a task's memory
 TASK_BYTES = 16 << 20  # text that a task gets at least, so that groups are of some size
 MAX_RETURNS = 200  # branches given up before best fit stands
+_END: list[int] = []  # no filling is left to try
 
 
 def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -47,62 +48,102 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(sizes: list[int], room: int, most_waste: int, depth: int = 3) -> Iterator[list[int]]:
-    """Sets of up to ``depth`` of the ascending ``sizes`` that leave at most ``most_waste``.
-
-    Fuller sets first by their largest member. The largest size that fits dominates all
-    smaller ones in its place, so the last member is always that one.
-    """
-    at = bisect_right(sizes, room) - 1
-    if at < 0:
-        if room <= most_waste:
+class _Stock:
+    """Items not yet packed: how many there are of each size, and which sums they can make."""
+
+    def __init__(self, lengths: np.ndarray, capacity: int):
+        sizes, counts = np.unique(lengths, return_counts=True)
+        self.sizes, self.counts = sizes.tolist(), counts.tolist()
+        self._capacity = capacity
+        self._sums = [1]
+
+    def largest(self) -> int:
+        return next(k for k in range(len(self.counts) - 1, -1, -1) if self.counts[k])
+
+    def change(self, members: list[int], by: int) -> None:
+        """Put back or take one item for each number of a size."""
+        for k in members:
+            fewest = min(self.counts[k], self.counts[k] + by)
+            self.counts[k] += by
+            if fewest < self._capacity // self.sizes[k]:
+                del self._sums[k + 1:]
+
+    def _makes(self, k: int, total: int) -> bool:
+        """Whether items of the ``k`` smallest sizes can make ``total``."""
+        for at in range(len(self._sums) - 1, k):
+            bits, size = self._sums[at], self.sizes[at]  # bit n: they can make n
+            for _ in range(min(self.counts[at], self._capacity // size)):
+                more = bits | bits << size & (2 << self._capacity) - 1
+                if more == bits:
+                    break
+                bits = more
+            self._sums.append(bits)
+        return bool(self._sums[k] >> total & 1)
+
+    def _exactly(self, k: int, total: int) -> Iterator[list[int]]:
+        """Sets from the ``k`` smallest sizes that make ``total``, larger members first."""
+        if total == 0:
             yield []
-        return
-    if room - sizes[at] <= most_waste:
-        yield [sizes[at]]
-    if depth > 1:
-        seen = 0
-        for k in range(at, -1, -1):
-            first = sizes[k]
-            if first == seen or first * depth < room - most_waste:
-                continue
-            seen = first
-            for rest in _fillings(sizes[:k], room - first, most_waste, depth - 1):
-                if rest:
-                    yield [first, *rest]
+            return
+        k = min(k, bisect_right(self.sizes, total))
+        while k and self._makes(k, total):
+            k -= 1
+            for n in range(min(self.counts[k], total // self.sizes[k]), 0, -1):
+                if self._makes(k, total - n * self.sizes[k]):
+                    for rest in self._exactly(k, total - n * self.sizes[k]):
+                        yield [k] * n + rest
+
+    def _dominated(self, members: list[int], room: int) -> bool:
+        """Whether an item left over fits into ``room``, or does in place of a smaller member."""
+        return any(self.counts[j] > members.count(j) for k in {-1, *members}
+                   for j in range(k + 1, bisect_right(self.sizes, room + (self.sizes[k] if k >= 0 else 0))))
+
+    def fillings(self, room: int, most_waste: int) -> Iterator[list[int] | None]:
+        """Sets of any number of items that leave at most ``most_waste`` of ``room``, fullest first.
+
+        None stands for a set that another dominates.
+        """
+        k = bisect_right(self.sizes, room)
+        for total in range(room, max(room - most_waste, 0) - 1, -1):
+            if self._makes(k, total):
+                for members in self._exactly(k, total):
+                    yield None if self._dominated(members, room - total) else members
 
 
 def _bin_completion(lengths: np.ndarray, capacity: int, target: int) -> list[list[int]] | None:
-    """A packing into ``target`` bins, or None if none is found before ``MAX_RETURNS``."""
+    """A packing into at most ``target`` bins, or None if none is found before ``MAX_RETURNS``."""
+    stock = _Stock(lengths, capacity)
     spare = target * capacity - int(lengths.sum())
-    left = sorted(lengths.tolist())
-    stack: list[tuple[Iterator[list[int]], list[int], int]] = []
+    stack: list[tuple[Iterator[list[int] | None], int, int]] = []
     chosen: list[list[int]] = []
-    waste, returns = 0, 0
-    while left:
-        largest = left.pop()
-        stack.append((_fillings(left, capacity - largest, spare - waste), [*left, largest], waste))
+    packed, returns = 0, 0
+    while packed < len(lengths):
+        largest = stock.largest()
+        stock.change([largest], -1)
+        stack.append((stock.fillings(capacity - stock.sizes[largest], spare), largest, spare))
         while stack:
-            options, before, waste = stack[-1]
-            filling = next(options, None)
-            if filling is not None:
+            options, largest, spare = stack[-1]
+            if len(chosen) == len(stack):
+                packed -= len(chosen[-1])
+                stock.change(chosen.pop()[1:], 1)
+            filling = next(options, _END)
+            if filling is not None and filling is not _END:
                 break
-            stack.pop()
             returns += 1
             if returns > MAX_RETURNS:
                 return None
+            if filling is _END:
+                stack.pop()
+                stock.change([largest], 1)
         if not stack:
             return None
-        left = before[:-1]
-        for size in filling:
-            left.pop(bisect_left(left, size))
-        del chosen[len(stack) - 1:]
-        chosen.append([before[-1], *filling])
-        waste += capacity - sum(chosen[-1])
-    by_size: dict[int, list[int]] = {}
-    for i, n in enumerate(lengths.tolist()):
-        by_size.setdefault(n, []).append(i)
-    return [[by_size[n].pop() for n in sizes] for sizes in chosen]
+        stock.change(filling, -1)
+        chosen.append([largest, *filling])
+        packed += len(chosen[-1])
+        spare -= capacity - sum(stock.sizes[k] for k in chosen[-1])
+    by_size = np.split(np.argsort(lengths, kind="stable"), np.cumsum(np.unique(lengths, return_counts=True)[1])[:-1])
+    items = [group.tolist() for group in by_size]
+    return [[items[k].pop() for k in members] for members in chosen]
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> list[list[int]]:

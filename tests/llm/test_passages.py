@@ -129,3 +129,13 @@ def test_bin_completion_improves_on_best_fit():
     lengths = np.array([6, 5, 4, 3, 3, 3])  # best fit decreasing: 6+4, 5+3, 3+3 wastes; 12 a bin
     lengths = np.array([7, 5, 5, 4, 3, 3, 3])
     assert len(packing.pack_lengths(lengths, 10)) == 3
+
+
+def test_sequences_of_six_texts_are_filled():
+    rng, lengths = np.random.default_rng(1), []
+    while len(lengths) < 600:  # six by six they fill 100 sequences exactly
+        five = rng.integers(270, 416, 5)
+        if 270 <= 2048 - five.sum() <= 415:
+            lengths += [*five, 2048 - five.sum()]
+    assert len(packing._best_fit(np.array(lengths), 2048)) > 104
+    assert len(packing.pack_lengths(np.array(lengths), 2048)) <= 101
