@@ -88,6 +88,26 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(r.score < 0.01 for r in score_toxicity(test, single).collect())
 
 
+def test_two_ordinary_words_may_be_toxic_only_together(spark):
+    # The insult is made up. One text in ten is toxic, also of those with either ordinary word.
+    kinds = {"river stone": 3, "river": 27, "stone": 27, "zzinsult": 7, "": 36}
+
+    def make(rng, i):
+        kind = rng.choices(list(kinds), kinds.values())[0]
+        text = prose(rng, 40).split() + kind.split()
+        rng.shuffle(text)
+        return " ".join(text), kind
+
+    df, train, test = _labelled(spark, make, 2000)
+    toxic = "int(label in ('river stone', 'zzinsult')) label"
+    model = fit_toxicity(labelled_sample(df, train.selectExpr("doc_id", toxic), "label"))
+    got = score_toxicity(test, model).join(test, "doc_id").collect()
+    for kind in kinds:
+        scores = [r.score >= 0.3 for r in got if r.label == kind]
+        right = sum(s == (kind in ("river stone", "zzinsult")) for s in scores)
+        assert len(scores) > 5 and right > 0.9 * len(scores), kind
+
+
 def test_quality_grades_keep_their_order(spark):
     def make(rng, i):
         text = prose(rng, 40)
