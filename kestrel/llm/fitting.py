@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 FIT_ROWS = 8000  # at most so many labelled rows are used to fit a classifier
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int = FIT_ROWS) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int = FIT_ROWS,
+                    evenly: bool = False) -> DataFrame:
     """(text, label) of at most ``rows`` labelled documents, chosen by a hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label_col``. Rows
     with a null id, text or label can't teach anything and aren't drawn. The chosen labels
-    are few, so the texts are not shuffled for them.
+    are few, so the texts are not shuffled for them. ``evenly`` draws about as many of each
+    label, and all of a rare one, so that every label is learned.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
-              .select("doc_id", F.col(label_col).alias("label")).distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
+              .select("doc_id", F.col(label_col).alias("label")).distinct())
+    place = F.xxhash64("doc_id")
+    if evenly:
+        # A hash between 0 and 1 times the label's rows is about the row's rank in its label.
+        chosen = chosen.join(F.broadcast(chosen.groupBy("label").agg(F.count("*").alias("n"))), "label")
+        place = (place / 2.0 ** 64 + 0.5) * F.col("n")
+    chosen = chosen.orderBy(place, "doc_id", "label").limit(rows).select("doc_id", "label")
     return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 

@@ -21,7 +21,7 @@ from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.session import table_path
 
 TOKENIZER = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
-LANGUAGE_ROWS = 2000  # texts to learn languages from
+LANGUAGE_ROWS = 2000  # texts to learn languages from, about as many of each
 TOXIC_FROM = 0.3  # a text counts as toxic from this score on
 
 
@@ -52,7 +52,7 @@ def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from the ``lang`` of those not held out."""
     docs = _read(spark, source_dir, "documents")
-    model = fit_language(labelled_sample(docs, docs.where(~_held_out()), "lang", LANGUAGE_ROWS))
+    model = fit_language(labelled_sample(docs, docs.where(~_held_out()), "lang", LANGUAGE_ROWS, evenly=True))
     found = identify_language(docs, model)
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "word_shares")
 

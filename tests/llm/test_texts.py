@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from kestrel.llm import queries
 from kestrel.llm.chat import format_chats
 from kestrel.llm.fitting import labelled_sample
 from kestrel.llm.language import fit_language, identify_language
@@ -73,6 +74,16 @@ def test_languages_of_held_out_and_mixed_texts(spark):
         fit_language(labelled_sample(df, train.limit(0), "label"))
 
 
+def test_rare_languages_are_learned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "LANGUAGE_ROWS", 40)
+    letters, rng = {"xx": "abcde", "yy": "mnopq", "zz": "uvwéy"}, random.Random(3)
+    langs = ["zz" if i in (20, 21, 22, 23) else ("xx", "yy")[i % 2] for i in range(800)]
+    rows = [(i, prose(rng, 30, letters[k]), k) for i, k in enumerate(langs)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.lang_pred for r in queries.document_languages(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in (20, 21, 22, 23)] == ["zz"] * 4
+
+
 def test_toxicity_of_held_out_texts(spark):
     def make(rng, i):  # the insult is made up; it also stands in compounds
         return re.sub("^", rng.choice(["zzinsult ", "zzinsulting ", "zzinsulted "]) if i % 5 == 0 else "", prose(rng, 40)), str(int(i % 5 == 0))
