@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small random inputs."""
 
+import math
 from collections import defaultdict
 from itertools import combinations
 
@@ -163,4 +164,5 @@ def test_daily_return_matches_previous_calendar_day(spark, days):
             want[day] = None if prev == 0 else (c / prev - 1) * 100
     got = {r.date: r.return_pct for r in ts.daily_return(prices).collect()}
     assert got.keys() == want.keys()
-    assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-9 for k in want)
+    # Closes near zero give infinite returns, which are equal but have no difference.
+    assert all(got[k] == want[k] or math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9) for k in want)
