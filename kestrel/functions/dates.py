@@ -19,6 +19,12 @@ def next_day(c: Column | str) -> Column:
     return F.date_add(F.col(c) if isinstance(c, str) else c, 1)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` as an exact decimal, both as stored, whatever the session time zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return sum(F.extract(F.lit(unit), end - start) * n for unit, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of ``c``."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")

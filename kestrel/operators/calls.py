@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions import seconds_between
 from kestrel.operators.graph import degree_oriented, oriented_triangles
 from kestrel.operators.relational import hot_keys, join_hot_keys, top_k_per_group
 from kestrel.session import cut_lineage
@@ -195,10 +196,9 @@ def late_records(records: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     Both times are taken as stored, whatever the session time zone.
     """
     delay = F.col("received_at") - F.col("start_date")
-    seconds = sum(F.extract(F.lit(unit), delay) * n for unit, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (records.where(delay > F.make_dt_interval(secs=F.lit(lateness_seconds)))
             .select("serv_id", "calling_nbr", "start_date", "received_at",
-                    F.floor(seconds).cast("bigint").alias("delay_seconds")))
+                    F.floor(seconds_between("start_date", "received_at")).cast("bigint").alias("delay_seconds")))
 
 
 def approx_distinct_per_day(calls: DataFrame, rsd: float = 0.01) -> DataFrame:

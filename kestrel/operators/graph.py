@@ -78,7 +78,7 @@ def degree_tail(vertex_ids: DataFrame, canonical: DataFrame) -> DataFrame:
     return hist.select("d", F.sum("k").over(w).cast("bigint").alias("members"))
 
 
-def _salted_sides(sym: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+def salted_sides(sym: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     """Left and right sides of a self-join on the middle vertex ``b``.
 
     A middle with degree d gets ceil(d / block) salt buckets. Left rows go to one bucket by
@@ -107,7 +107,7 @@ def wedges(canonical: DataFrame, condition: Column | None = None,
 
     ``condition`` (over columns a, b, c) is applied in the join, e.g. ``a < c``.
     """
-    left, right = _salted_sides(symmetric_edges(canonical), block)
+    left, right = salted_sides(symmetric_edges(canonical), block)
     cond = [left.b == right.b, left.salt == right.salt, left.a != right.c]
     joined = left.join(right, cond).select(left.a, left.b, right.c)
     return joined.where(condition) if condition is not None else joined

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import unit_hash
+from kestrel.operators import call_times as times
 from kestrel.operators import calls as ops
 from kestrel.operators.components import connected_components
+from kestrel.operators.forest import strongest_links
 from kestrel.operators.pagerank import pagerank
 from kestrel.operators.relational import approx_quantiles
+from kestrel.operators.similar import similar_sets
+from kestrel.operators.traversal import mutual_reach
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
 from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_files, read_call_records, split_call_records
 
 SAMPLE_SEED = 1234
 SAMPLE_FRACTION = 0.01
 LOW_SCORE_THRESHOLD = 10.0
+SIMILAR_FROM, LEAST_CALLEES = 0.3, 3
+PERIODS = [7, 30]  # days
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,3 +226,43 @@ def caller_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the callers who first called in a week, how many call again in each later week."""
     calls = _raw(spark, source_dir).select("calling_nbr", "called_nbr", "start_date").dropna()
     return ops.retention(calls)
+
+
+def similar_callers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of callers who call largely the same numbers, such as two lines of one subscriber."""
+    return similar_sets(distinct_callees(spark, source_dir).withColumnRenamed("neighbor", "item"), SIMILAR_FROM, LEAST_CALLEES)
+
+
+def mutual_reach_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of numbers that all reach each other by calls from caller to callee."""
+    pairs = distinct_callees(spark, source_dir).select(F.col("id").alias("src"), F.col("neighbor").alias("dst"))
+    return mutual_reach(call_numbers(spark, source_dir), pairs)
+
+
+def strongest_call_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most used links that keep all connected numbers connected, without rings."""
+    calls = _calls(spark, source_dir).where("calling_nbr != called_nbr")
+    links = calls.groupBy(F.least("calling_nbr", "called_nbr").alias("a"), F.greatest("calling_nbr", "called_nbr").alias("b")).agg(
+        F.count("*").alias("n"))
+    return strongest_links(links).withColumnRenamed("n", "calls")
+
+
+def _timed_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _calls(spark, source_dir, ["calling_nbr", "called_nbr", "start_date"]).where(F.col("start_date").isNotNull())
+
+
+def call_back_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the called number next called back, for every call."""
+    return times.call_backs(_timed_calls(spark, source_dir))
+
+
+def calling_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each caller's bursts of calls with pauses of up to half an hour."""
+    return times.calling_sessions(_timed_calls(spark, source_dir))
+
+
+def distinct_numbers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated callers and callees of the last 7 and 30 days of every day, from stored daily sketches."""
+    calls = _raw(spark, source_dir).select("calling_nbr", "called_nbr", "start_date").dropna()
+    sketches = write_table(times.number_sketches(calls), f"{run_dir(spark, 'distinct_numbers_any_period')}/days")
+    return times.distinct_numbers(sketches, PERIODS)

@@ -145,3 +145,34 @@ f AS (SELECT calling_nbr, min(week) AS cohort_week FROM w GROUP BY 1),
 n AS (SELECT cohort_week, count(*) AS size FROM f GROUP BY 1)
 SELECT f.cohort_week, CAST((w.week - f.cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS callers, count(*) / any_value(n.size) AS share
 FROM w JOIN f USING (calling_nbr) JOIN n ON n.cohort_week = f.cohort_week GROUP BY 1, 2"""
+
+SIMILAR_CALLERS_SQL = """WITH s AS (
+  SELECT DISTINCT calling_nbr AS id, called_nbr AS x FROM call_records WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL),
+n AS (SELECT id, count(*) AS n FROM s GROUP BY 1 HAVING count(*) >= 3),
+both_called AS (SELECT u.id AS a, v.id AS b, count(*) AS common FROM s u JOIN s v ON v.x = u.x AND u.id < v.id GROUP BY 1, 2)
+SELECT a, b, common, common / (p.n + q.n - common) AS similarity
+FROM both_called JOIN n p ON p.id = a JOIN n q ON q.id = b WHERE common / (p.n + q.n - common) >= 0.3"""
+
+_TIMED = """c AS (
+  SELECT DISTINCT serv_id, calling_nbr, called_nbr, start_date FROM call_records
+  WHERE calling_nbr IS NOT NULL AND called_nbr IS NOT NULL AND start_date IS NOT NULL)"""
+
+CALL_BACK_DELAY_SQL = f"""WITH {_TIMED},
+back AS (SELECT c.serv_id, min(d.start_date) AS called_back_at FROM c JOIN c d
+  ON d.calling_nbr = c.called_nbr AND d.called_nbr = c.calling_nbr AND d.start_date > c.start_date GROUP BY 1)
+SELECT serv_id, calling_nbr, called_nbr, called_back_at, (epoch_us(called_back_at) - epoch_us(start_date)) // 1000000 AS delay_seconds
+FROM c LEFT JOIN back USING (serv_id) WHERE calling_nbr <> called_nbr"""
+
+CALLING_SESSIONS_SQL = f"""WITH {_TIMED},
+gaps AS (SELECT *, lag(start_date) OVER (PARTITION BY calling_nbr ORDER BY start_date) AS before FROM c),
+numbered AS (SELECT *, sum(CASE WHEN start_date <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+  OVER (PARTITION BY calling_nbr ORDER BY start_date ROWS UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT calling_nbr, min(start_date) AS session_start, max(start_date) AS session_end, count(*) AS calls
+FROM numbered GROUP BY calling_nbr, session"""
+
+# Exact counts; the job's estimates lie within 5% of them.
+DISTINCT_NUMBERS_EXACT_SQL = f"""WITH {_TIMED},
+d AS (SELECT DISTINCT CAST(start_date AS DATE) AS day, calling_nbr, called_nbr FROM c)
+SELECT e.day AS period_end, p.days, count(DISTINCT d.calling_nbr) AS callers, count(DISTINCT d.called_nbr) AS callees
+FROM (SELECT DISTINCT day FROM d) e, (VALUES (7), (30)) p(days), d
+WHERE d.day <= e.day AND d.day > e.day - CAST(p.days AS INTEGER) GROUP BY 1, 2"""

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from kestrel.operators import graph as g
 from kestrel.operators.components import connected_components
 from kestrel.operators.pagerank import pagerank
+from kestrel.operators.traversal import hops_from
+from kestrel.operators.truss import tight_groups
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
 
 MEMBER_SCHEMA = T.StructType([
@@ -23,6 +25,7 @@ FRIENDSHIP_SCHEMA = T.StructType([
 
 SUGGESTIONS = 5
 SEED_MEMBER = 1
+CELEBRITIES = [1, 2, 3, 4, 5]
 UNIVERSITY = "Northvale University"
 
 
@@ -185,3 +188,14 @@ def friend_suggestions_by_university(spark: SparkSession, source_dir: str) -> Da
     """Up to five non-friends of the same university with the most friends in common."""
     groups = read_members(spark, source_dir).select(F.col("member_id").alias("id"), F.col("university").alias("group"))
     return g.friend_suggestions(cut_lineage(_graph(spark, source_dir)), SUGGESTIONS, groups.dropna())
+
+
+def tight_friend_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Circles held together by friendships that each have two common friends inside the circle."""
+    return tight_groups(_graph(spark, source_dir))
+
+
+def friend_hops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Degrees of separation between every member and the celebrities."""
+    members = read_members(spark, source_dir).select(F.col("member_id").alias("id"))
+    return hops_from(members, _graph(spark, source_dir), CELEBRITIES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import classify as nb
 from kestrel.operators.sparse_bayes import fit_sparse, predict_sparse
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
-from kestrel.sources.specimens import MEASUREMENTS, read_specimens, split_specimens
+from kestrel.sources.specimens import MEASUREMENTS, read_specimens, split_specimens, unlabelled_specimens
 from kestrel.sources.vectors import read_labelled_vectors, split_vectors
 
 SMOOTHING = 1.0
@@ -168,3 +169,13 @@ def vector_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = split.groupBy().agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
                                  F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"))
     return counts.select("train_rows", "test_rows", F.lit(acc).cast("double").alias("accuracy"))
+
+
+def label_unlabelled_specimens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the classifier as one model, load it again and name the species of unlabelled specimens."""
+    split = _split(spark, source_dir)
+    path = f"{run_dir(spark, 'label_unlabelled_specimens')}/model"
+    nb.fit_classifier(split.where(F.col("split") == "train"), "species", MEASUREMENTS, SMOOTHING).write().save(path)
+    unlabelled = unlabelled_specimens(read_specimens(spark, table_path(source_dir, "specimens")))
+    named = PipelineModel.load(path).transform(unlabelled)
+    return named.select("specimen_id", F.col("predicted").alias("prediction"), F.array_max(vector_to_array("probability")).alias("probability"))

@@ -125,3 +125,9 @@ LOAD_LABELLED_VECTORS_SQL = """WITH v AS (
     AND list_bool_and(list_transform("values", lambda x: x >= 0)) IS NOT FALSE)
 SELECT vec_id, label, list_transform(range(0, size), lambda j: coalesce(list_extract("values", list_position(indices, j)), 0.0)) AS features
 FROM v"""
+
+_UNLABELLED = """te AS (SELECT DISTINCT * FROM specimens
+  WHERE sepal_length >= 0 AND sepal_width >= 0 AND petal_length >= 0 AND petal_width >= 0 AND species IS NULL)"""
+
+LABEL_UNLABELLED_SPECIMENS_SQL = f"""WITH {_MODEL.replace("te AS (SELECT * FROM split WHERE split = 'test')", _UNLABELLED)}
+SELECT specimen_id, prediction, probability FROM pred"""

@@ -39,3 +39,8 @@ def split_specimens(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_specimens(raw: DataFrame) -> DataFrame:
     return split_specimens(raw)[0]
+
+
+def unlabelled_specimens(raw: DataFrame) -> DataFrame:
+    """One row per specimen_id among fully measured rows without a species."""
+    return raw.where(specimen_reject_reason() == "species").drop("species").dropDuplicates(["specimen_id"])

@@ -71,6 +71,7 @@ def test_split_is_independent_of_partitioning(spark):
     "load_specimens", "specimen_split", "index_species", "species_summary", "assemble_features",
     "naive_bayes_fit", "naive_bayes_predict", "classifier_accuracy", "confusion_matrix",
     "cross_validate_smoothing", "load_labelled_vectors", "vector_naive_bayes_fit", "vector_classifier_job",
+    "label_unlabelled_specimens",
 ])
 def test_species_query_matches_sql(spark, odd, name):
     assert_same(getattr(plans, name)(spark, odd), odd, getattr(sql, f"{name.upper()}_SQL"))
