@@ -13,8 +13,10 @@ from kestrel.llm.fitting import labelled_sample
 from kestrel.llm.jaccard import link_similar
 from kestrel.llm.language import fit_language, identify_language
 from kestrel.llm.licenses import scan_licenses
+from kestrel.llm.near_copies import find_near_copies
 from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.phrases import find_phrases
 from kestrel.llm.quality import fit_quality, score_quality
 from kestrel.llm.repeats import remove_repeats
 from kestrel.llm.toxicity import fit_toxicity, score_toxicity
@@ -110,3 +112,14 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = remove_repeats(_read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents to keep of each group of near copies: the one of smallest id."""
+    found = find_near_copies(_read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def strong_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return find_phrases(_read(spark, source_dir, "documents"))

@@ -96,13 +96,14 @@ def _scan(parts: list[bytes], rows: list[int]) -> Words:
     return Words(np.repeat(rows, counts), starts, ends, byte_sums(data))
 
 
-def word_blocks(texts: Iterable[str | None], size: int = BLOCK) -> Iterator[Words]:
-    """The words of all texts in order, a block at a time. Nulls have none."""
+def word_blocks(texts: Iterable[str | None], size: int = BLOCK, codes: bytes = _CODES) -> Iterator[Words]:
+    """The words of all texts in order, a block at a time. Nulls have none. ``codes`` has the value
+    that stands for each byte, 0 for those between words."""
     parts, rows, held = [], [], 0
     for row, text in enumerate(texts):
         if not isinstance(text, str) or not text:
             continue
-        for piece in _pieces(text.encode("utf-8", "surrogatepass").translate(_CODES), size):
+        for piece in _pieces(text.encode("utf-8", "surrogatepass").translate(codes), size):
             parts.append(piece)
             rows.append(row)
             held += len(piece) + 1
@@ -113,11 +114,11 @@ def word_blocks(texts: Iterable[str | None], size: int = BLOCK) -> Iterator[Word
         yield _scan(parts, rows)
 
 
-def word_hashes(texts: Iterable[str | None]) -> list[np.ndarray]:
+def word_hashes(texts: Iterable[str | None], codes: bytes = _CODES) -> list[np.ndarray]:
     """For each text the hashes of its words in order."""
     texts = list(texts)
     found: list[list[np.ndarray]] = [[] for _ in texts]
-    for block in word_blocks(texts):
+    for block in word_blocks(texts, codes=codes):
         hashes = block.hashes()
         cuts = np.flatnonzero(np.diff(block.rows)) + 1
         for first, part in zip(block.rows[np.r_[0, cuts]] if len(hashes) else (), np.split(hashes, cuts)):
