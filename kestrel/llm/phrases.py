@@ -2,9 +2,9 @@
 
 Phrases are counted length by length. One of k words is a pair: its first k - 1 words, which are a
 frequent phrase themselves, and its last word. The commonest phrases and words are numbered by
-frequency, so most pairs fall into few tiles of a table of numbers by numbers. Full tiles are counted
-by direct address, thin ones and pairs without numbers by sorting. Then the frequent pairs are ranked anew
-for the next length.
+frequency, so most pairs fall into few tiles of a table of numbers by numbers. A tile is counted by direct
+address. Where a task has few of its pairs, it sends them on as a sorted list of cells. Pairs without numbers
+are counted by sorting. Then the frequent pairs are ranked anew for the next length.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ from kestrel.operators.relational import top_k_per_group
 from kestrel.session import cut_lineage
 
 NUMBERED = 1 << 16  # phrases, and words, that get numbers; the others are counted by sorting
-TILE_BITS = 10
-FULL_TILE = 1 << 16  # pairs from which a tile is counted by direct address
-HELD_PAIRS = 1 << 22  # pairs counted at once
+CELLS = 1 << 16  # of a tile, 256 numbers by 256
+FULL_TILE = 2 * CELLS  # pairs from which a tile's cells are counted before it is sent on
+ROW_PAIRS = 1 << 13  # of a thin tile
+ROW_CELLS = 1 << 12  # of a full one
+HELD_PAIRS = 1 << 22  # pairs held at once, at 4 bytes each
+HELD_OTHERS = 1 << 18  # pairs without numbers held at once
 SLOT_BITS = 24  # frequent phrases are marked by so many bits of their hash
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -108,7 +111,7 @@ def _word_counts(docs: DataFrame, size: int) -> DataFrame:
                 yield pd.DataFrame({"lang": langs, "unit": pd.array([None] * len(langs), "Int64"), "n": total, "text": None})
 
     found = docs.mapInPandas(run, "lang string, unit long, n long, text string")
-    return found.groupBy("lang", "unit").agg(F.sum("n").alias("n"), F.min("text").alias("text"))
+    return found.groupBy("lang", "unit", "text").agg(F.sum("n").alias("n"))
 
 
 class _Frequent:
@@ -121,8 +124,11 @@ class _Frequent:
         self.bits = np.zeros(1 << (SLOT_BITS - 6), np.int64)
         self.bits[[r["at"] for r in marks]] = [r["bits"] for r in marks]
         top = phrases.orderBy(F.desc("n"), "unit").limit(NUMBERED).select("unit").collect()
-        self.by_rank = np.array([r["unit"] for r in top], np.int64).astype(np.uint64)
-        self.order = np.argsort(self.by_rank)
+        self.rank(np.array([r["unit"] for r in top], np.int64).astype(np.uint64))
+
+    def rank(self, by_rank: np.ndarray) -> None:
+        self.by_rank, self.order = by_rank, np.argsort(by_rank)
+        self.sorted = by_rank[self.order]
 
     def marked(self, units: np.ndarray) -> np.ndarray:
         """False only for phrases that are not frequent."""
@@ -133,64 +139,106 @@ class _Frequent:
         """The rank of each phrase from 0, or -1."""
         if not len(self.by_rank):
             return np.full(len(units), -1)
-        place = self.order[np.minimum(np.searchsorted(self.by_rank, units, sorter=self.order), len(self.order) - 1)]
-        return np.where(self.by_rank[place] == units, place, -1)
-
-
-def _count_pairs(left: np.ndarray, word: np.ndarray, lefts: _Frequent, words: _Frequent) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(first part, last word, number) of the pairs, each once."""
-    i, j = lefts.numbers(left), words.numbers(word)
-    rest = (i < 0) | (j < 0)
-    if rest.any():
-        a, b = left[rest], word[rest]
-        _, first, counts = np.unique(_joined(a, b), return_index=True, return_counts=True)
-        yield a[first], b[first], counts
-    i, j = i[~rest], j[~rest]
-    tiles = (i >> TILE_BITS) * (NUMBERED >> TILE_BITS) + (j >> TILE_BITS)
-    order = np.argsort(tiles, kind="stable")
-    cells = ((i & (1 << TILE_BITS) - 1) << TILE_BITS | j & (1 << TILE_BITS) - 1)[order]
-    for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(tiles[order])) + 1):
-        if not len(part):
-            continue
-        if len(part) >= FULL_TILE:
-            dense = np.bincount(cells[part], minlength=1 << 2 * TILE_BITS)
-            found = np.flatnonzero(dense)
-            counts = dense[found]
+        place = np.minimum(np.searchsorted(self.sorted, units), len(self.sorted) - 1)
+        return np.where(self.sorted[place] == units, self.order[place], -1)
+
+
+def _codes(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Pairs of numbers as 32 bits: the tile, then the cell in it."""
+    i, j = i.astype(np.uint32), j.astype(np.uint32)
+    return (i >> 8 << 24) | (j >> 8 << 16) | ((i & 255) << 8) | (j & 255)
+
+
+def _tiles(codes: np.ndarray) -> pd.DataFrame:
+    """(tile, first, cells, counts): thin tiles as sorted cells, full ones as the counts of all cells from ``first`` on."""
+    codes = np.sort(codes)
+    cells = (codes & (CELLS - 1)).astype(np.uint16)
+    cuts = np.flatnonzero(np.diff(codes >> 16)) + 1
+    rows: list[tuple] = []
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)]):
+        tile = int(codes[a] >> 16)
+        if b - a >= FULL_TILE:
+            counts = np.bincount(cells[a:b], minlength=CELLS).astype(np.uint32)
+            rows += [(tile, at, None, counts[at:at + ROW_CELLS].tobytes()) for at in range(0, CELLS, ROW_CELLS)]
         else:
-            found, counts = np.unique(cells[part], return_counts=True)
-        tile = int(tiles[order[part[0]]])
-        row, column = divmod(tile, NUMBERED >> TILE_BITS)
-        yield (lefts.by_rank[(row << TILE_BITS) + (found >> TILE_BITS)],
-               words.by_rank[(column << TILE_BITS) + (found & (1 << TILE_BITS) - 1)], counts)
+            rows += [(tile, 0, cells[at:min(b, at + ROW_PAIRS)].tobytes(), None) for at in range(a, b, ROW_PAIRS)]
+    return pd.DataFrame(rows, columns=["tile", "first", "cells", "counts"])
+
 
+def _tile_sums(tiles: DataFrame, least: int, lefts: _Frequent, words: _Frequent) -> DataFrame:
+    """The pairs found ``least`` times. Each tile is added up by direct address, a batch of rows at a time."""
 
-def _phrase_counts(docs: DataFrame, length: int, lefts: _Frequent, words: _Frequent, size: int) -> DataFrame:
-    """(unit, left, word, n) of phrases of ``length`` words whose parts may be frequent."""
+    def frequent(tile: int, sums: np.ndarray) -> pd.DataFrame:
+        cells = np.flatnonzero(sums >= least)
+        left, word = lefts.by_rank[(tile >> 8 << 8) + (cells >> 8)], words.by_rank[((tile & 255) << 8) + (cells & 255)]
+        return pd.DataFrame({"unit": _joined(left, word).astype(np.int64), "left": left.astype(np.int64), "word": word.astype(np.int64), "n": sums[cells]})
 
-    def frame(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-        left, word = (np.concatenate([h[k] for h in held]) for k in (0, 1))
-        for a, b, n in _count_pairs(left, word, lefts, words):
-            yield pd.DataFrame({"unit": _joined(a, b).astype(np.int64), "left": a.astype(np.int64), "word": b.astype(np.int64), "n": n})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tile, sums = None, np.zeros(CELLS, np.int64)
+        for batch in batches:
+            numbers, found = batch["tile"].to_numpy(), []
+            cuts = np.flatnonzero(np.diff(numbers)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+                if a == b:
+                    continue
+                if numbers[a] != tile:
+                    if tile is not None and sums.max() >= least:
+                        found.append(frequent(tile, sums))
+                    tile, sums = int(numbers[a]), np.zeros(CELLS, np.int64)
+                part = batch.iloc[a:b]
+                sums += np.bincount(np.frombuffer(b"".join(part["cells"].dropna()), np.uint16), minlength=CELLS)
+                full = part["counts"].notna()
+                for first, counts in zip(part["first"][full], part["counts"][full]):
+                    sums[first:first + ROW_CELLS] += np.frombuffer(counts, np.uint32)
+            if found:
+                yield pd.concat(found)
+        if tile is not None:
+            yield frequent(tile, sums)
+
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(run, "unit long, left long, word long, n long")
+
+
+def _phrase_counts(docs: DataFrame, length: int, least: int, lefts: _Frequent, words: _Frequent, size: int) -> DataFrame:
+    """(unit, left, word, n) of phrases of ``length`` words that occur ``least`` times."""
+
+    def others(left: np.ndarray, word: np.ndarray) -> pd.DataFrame:
+        units, first, counts = np.unique(_joined(left, word), return_index=True, return_counts=True)
+        return pd.DataFrame({"unit": units.astype(np.int64), "left": left[first].astype(np.int64), "word": word[first].astype(np.int64), "n": counts})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, count = [], 0
+        columns = ["tile", "first", "cells", "counts", "unit", "left", "word", "n"]
+        codes, rest, held, held_rest = [], [], 0, 0
         for batch in batches:
             for block, _ in _blocks(batch, length - 1, size):
                 parts = block.hashes
                 for k in range(1, length - 1):
                     parts = _joined(parts[:-1], block.hashes[k:])
+                if len(parts) < 2:
+                    continue
                 near = lefts.marked(parts)
-                near = np.flatnonzero(near[:-1] & near[1:] & (block.pieces[:len(parts) - 1] == block.pieces[length - 1:])) if len(parts) else near
-                held.append((parts[near], block.hashes[near + length - 1]))
-                count += len(near)
-                if count >= HELD_PAIRS:
-                    yield from frame(held)
-                    held, count = [], 0
+                near = np.flatnonzero(near[:-1] & near[1:] & (block.pieces[:len(parts) - 1] == block.pieces[length - 1:]))
+                left, word = parts[near], block.hashes[near + length - 1]
+                i, j = lefts.numbers(left), words.numbers(word)
+                other = (i < 0) | (j < 0)
+                codes.append(_codes(i[~other], j[~other]))
+                rest.append((left[other], word[other]))
+                held, held_rest = held + len(codes[-1]), held_rest + len(rest[-1][0])
+                if held >= HELD_PAIRS:
+                    yield _tiles(np.concatenate(codes)).reindex(columns=columns)
+                    codes, held = [], 0
+                if held_rest >= HELD_OTHERS:
+                    yield others(*map(np.concatenate, zip(*rest))).reindex(columns=columns)
+                    rest, held_rest = [], 0
         if held:
-            yield from frame(held)
+            yield _tiles(np.concatenate(codes)).reindex(columns=columns)
+        if held_rest:
+            yield others(*map(np.concatenate, zip(*rest))).reindex(columns=columns)
 
-    found = docs.mapInPandas(run, "unit long, left long, word long, n long")
-    return found.groupBy("unit").agg(F.min("left").alias("left"), F.min("word").alias("word"), F.sum("n").alias("n"))
+    counts = cut_lineage(docs.mapInPandas(run, "tile int, first int, cells binary, counts binary, unit long, left long, word long, n long"))
+    sorted_pairs = counts.where("unit IS NOT NULL").groupBy("unit").agg(
+        F.min("left").alias("left"), F.min("word").alias("word"), F.sum("n").alias("n")).where(F.col("n") >= least)
+    tiles = counts.where("tile IS NOT NULL").select("tile", "first", "cells", "counts")
+    return _tile_sums(tiles, least, lefts, words).unionByName(sorted_pairs)
 
 
 def _frequent_phrases(docs: DataFrame, least: int, longest: int, size: int) -> tuple[DataFrame, DataFrame]:
@@ -202,7 +250,7 @@ def _frequent_phrases(docs: DataFrame, least: int, longest: int, size: int) -> t
     for length in range(2, longest + 1):
         if not len(parts.by_rank):
             break
-        pairs = _phrase_counts(docs, length, parts, words, size).where(F.col("n") >= least)
+        pairs = _phrase_counts(docs, length, least, parts, words, size)
         level = cut_lineage(pairs.join(level.select("lang", F.col("unit").alias("left"), "words"), "left")
                             .join(single.select(F.col("unit").alias("word"), F.col("words").alias("last")), "word")
                             .select("lang", "unit", F.concat("words", "last").alias("words"), "n"))

@@ -43,25 +43,29 @@ def made_up_texts(n=150):
 def test_equals_brute_force(spark, monkeypatch):
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, lang, "x", None) for i, (t, lang) in enumerate(rows)], SCHEMA)
-    for least, first, block in ((10, 100_000, 1 << 20), (10, 40, 700)):
+    for least, first, block, numbered in ((10, 100_000, 1 << 20, 1 << 16), (10, 40, 700, 5)):
+        monkeypatch.setattr(phrases, "NUMBERED", numbered)
         want = brute_force(rows, least, first)
         assert len(want) >= 80
         got = [tuple(r) for r in phrases.find_phrases(docs, least, 5, first, block).collect()]
         assert len(got) == len(set(got)) and set(got) == want
 
 
-def test_tiles_hold_every_pair(monkeypatch):
+def test_full_and_thin_tiles(spark, monkeypatch):
     import numpy as np
     monkeypatch.setattr(phrases, "FULL_TILE", 500)
+    monkeypatch.setattr(phrases, "ROW_PAIRS", 100)
     rng = np.random.default_rng(1)
     known = object.__new__(phrases._Frequent)
-    known.by_rank = np.unique(rng.integers(0, 1 << 63, 3000).astype(np.uint64))[::-1]
-    known.order = np.argsort(known.by_rank)
-    units = np.r_[known.by_rank, np.arange(50, dtype=np.uint64)]
-    # Common numbers fill the first tile; others are in thin ones, or have no number.
-    left, word = (units[np.minimum(rng.exponential(600, 20_000).astype(int), len(units) - 1)] for _ in range(2))
-    found = [(a, b, n) for part in phrases._count_pairs(left, word, known, known) for a, b, n in zip(*(x.tolist() for x in part))]
-    assert {(a, b): n for a, b, n in found} == Counter(zip(left.tolist(), word.tolist())) and len(found) == len({f[:2] for f in found})
+    known.rank(np.unique(rng.integers(0, 1 << 63, 3000).astype(np.uint64))[::-1])
+    # Common numbers fill the first tile; most others are in thin ones.
+    i, j = (np.minimum(rng.exponential(300, 20_000).astype(int), 2999) for _ in range(2))
+    tiles = [phrases._tiles(phrases._codes(i[a:a + 10_000], j[a:a + 10_000])) for a in (0, 10_000)]
+    assert all(t["cells"].isna().any() and t["counts"].isna().any() for t in tiles)
+    rows = [tuple(None if x is None else x for x in r) for t in tiles for r in t.astype(object).itertuples(index=False)]
+    found = phrases._tile_sums(spark.createDataFrame(rows, "tile int, first int, cells binary, counts binary"), 2, known, known).collect()
+    want = Counter(zip(known.by_rank[i].astype(np.int64).tolist(), known.by_rank[j].astype(np.int64).tolist()))
+    assert {(r.left, r.word): r.n for r in found} == {pair: n for pair, n in want.items() if n >= 2}
 
 
 def test_empty_table(spark):
