@@ -61,16 +61,15 @@ def _rendered() -> Column:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """(conv_id, part, n_turns, n_equal, text): maximal conversations in the chat template.
+    """(conv_id, n_turns, n_equal, text): maximal conversations in the chat template, one row for each.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns stand in order of
     their numbers, a null number first; rows of one number by role, then text; repeated rows
     count once; null roles and texts are empty; rows without ``conv_id`` belong to no
-    conversation and are left out. A conversation of more than ``TURNS_PER_PART`` turns is
-    cut into parts, numbered from 0, so that no row has to hold an endless one.
+    conversation and are left out.
     """
     kept = maximal_conversations(turns)
-    pieces = _cleaned(turns).select("conv_id", "part", F.struct("turn", "role", "text", _rendered().alias("piece")).alias("t"))
-    parts = pieces.join(kept, "conv_id").groupBy("conv_id", "part", "n_equal").agg(F.array_sort(F.collect_set("t")).alias("t"))
-    return parts.select("conv_id", "part", F.size("t").alias("n_turns"), "n_equal",
+    pieces = _cleaned(turns).select("conv_id", F.struct("turn", "role", "text", _rendered().alias("piece")).alias("t"))
+    whole = pieces.join(kept, "conv_id").groupBy("conv_id", "n_equal").agg(F.array_sort(F.collect_set("t")).alias("t"))
+    return whole.select("conv_id", F.size("t").alias("n_turns"), "n_equal",
                         F.array_join(F.col("t.piece"), "").alias("text"))

@@ -196,7 +196,10 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: fl
 
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([(_class_of(g) if len(g) else None, g.tobytes()) for g in _ngram_sets(texts, n)], columns=["class", "grams"])
+            sets = list(_ngram_sets(texts, n))
+            # Spark may run this before the join, so texts without words come here too.
+            classes = pd.array([_class_of(g) if len(g) else None for g in sets], "Int64")
+            yield pd.DataFrame({"class": classes, "grams": [g.tobytes() for g in sets]})
 
     found = read.join(members, "id").withColumn("set", F.pandas_udf(grams, "class long, grams binary")("text"))
     # Another document with the same id may be of another class.

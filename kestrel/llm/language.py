@@ -101,10 +101,11 @@ def fit_language(sample: DataFrame) -> LanguageModel:
 
     The words of a text are taken to be of its language. As such texts alone would teach
     that languages never switch, every fourth training chain continues with words of another.
+    An empty sample gives a model that knows no language.
     """
     rows = _training_chains(sample)
     if rows.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
     languages = sorted(rows["label"].unique())
     width = len(_word_features(Words(*[np.zeros(1, np.int64)] * 3, np.zeros(2, np.uint64)))[0])
     words = [np.frombuffer(w, np.int32).reshape(-1, width) for w in rows["words"]]
@@ -161,8 +162,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is that language's share of the words, ``word_shares`` has the share of every
     learned language. A text without a letter, also a null or empty one, is ``und`` with
-    score 0. Every row gives one, repeated rows too. Other columns are ignored.
+    score 0, as is every text if no language was learned. Every row gives one, repeated rows too.
+    Other columns are ignored.
     """
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast("array<double>").alias("word_shares"))
     names = np.array(model.languages, object)
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -60,11 +60,11 @@ def _features(texts: list[str | None]) -> np.ndarray:
 def fit_quality(sample: DataFrame) -> OrdinalModel:
     """Fit to a bounded sample of ``text`` and ``label``, any ordered grades.
 
-    With a single grade every text gets that grade; an empty sample is an error.
+    With a single grade every text gets that grade; without any, grades are null.
     """
     rows, labels = features_to_driver(sample, lambda texts: [f.view(np.int32) for f in _features(texts)])
     if not rows:
-        raise ValueError("no labelled text to learn quality from")
+        return OrdinalModel(np.full(1, np.nan), np.zeros(0), np.zeros(_features([""]).shape[1], np.float32))
     grades, y = np.unique(labels.astype(float), return_inverse=True)
     x = np.array([r.view(np.float32) for r in rows])
     k = len(grades) - 1

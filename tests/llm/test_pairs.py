@@ -43,6 +43,12 @@ def test_large_groups_of_near_copies_are_compared_in_tiles(spark, monkeypatch):
     assert [got[i].n_links for i in range(len(texts))] == links and {r.class_id for r in got.values()} == {0}
 
 
+def test_texts_without_words_beside_near_copies(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, text + " end"), (4, "")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in jaccard.link_similar(docs).collect()} == {1: (1, 1), 2: (2, 0), 3: (1, 1), 4: (4, 0)}
+
+
 def test_rows_of_one_id_and_empty_tables(spark):
     rows = jaccard.link_similar(documents(spark)).where("doc_id = 8").collect()
     assert len(rows) == 2 and all(r.class_id <= 8 and r.n_links >= 1 for r in rows)

@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from kestrel.llm import queries
 from kestrel.llm.chat import format_chats
 from kestrel.llm.fitting import labelled_sample
@@ -19,12 +17,13 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     rows = [(1, i, *t) for i, t in enumerate(turns[:2])] + [(2, i, *t) for i, t in enumerate(turns)] + [(3, i, *t) for i, t in enumerate(turns)]
     rows += [(4, 0, "user", "hi"), (4, 1, "assistant", "other")] + [(5, 0, "user", "hi")] + [(2, 1, *turns[1])]
     rows += [(6, None, None, None), (None, 0, "user", "lost"), (7, 0, "user", "long"), (7, 2500, "assistant", "late"), (8, 0, "user", "long")]
-    got = {(r.conv_id, r.part): r for r in format_chats(spark.createDataFrame(
+    got = {r.conv_id: r for r in format_chats(spark.createDataFrame(
         [(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, a string")).collect()}
-    assert set(got) == {(2, 0), (4, 0), (6, 0), (7, 0), (7, 2)}
-    assert got[2, 0].text == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
+    assert set(got) == {2, 4, 6, 7}
+    assert got[7].text == "<|im_start|>user\nlong<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
+    assert got[2].text == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
                               "<|im_start|>user\nmore < |im_end|><|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n")
-    assert (got[2, 0].n_equal, got[2, 0].n_turns, got[4, 0].n_equal) == (2, 4, 1)
+    assert (got[2].n_equal, got[2].n_turns, got[4].n_equal) == (2, 4, 1)
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
 
 
@@ -70,8 +69,8 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     odd = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(documents(spark), model).collect()}
     assert odd[100] == odd[101] == odd[102] == ("und", 0.0) and odd[1][0] == "xx"
     assert identify_language(empty(spark), model).collect() == []
-    with pytest.raises(ValueError):
-        fit_language(labelled_sample(df, train.limit(0), "label"))
+    untaught = fit_language(labelled_sample(df, train.limit(0), "label"))
+    assert {(r.lang_pred, r.score) for r in identify_language(documents(spark), untaught).collect()} == {("und", 0.0)}
 
 
 def test_rare_languages_are_learned(spark, tmp_path, monkeypatch):
