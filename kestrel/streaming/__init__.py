@@ -1 +1 @@
-"""Structured Streaming jobs over arriving call records, and a merge target for daily batches."""
+"""Structured Streaming jobs over arriving call records."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.functions import seconds_between
 from kestrel.sources.calls import CALL_RECORD_SCHEMA
 
 # Records may reach the collector up to this long after the call started and still count.
@@ -58,6 +59,44 @@ def current_calls_per_caller(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.parquet(log).groupBy("id").agg(F.max("n").alias("n"))
 
 
+def daily_totals_to_log(stream: DataFrame, log: str, checkpoint: str) -> StreamingQuery:
+    """Running calls per caller and day of call start; each batch logs (calling_nbr, call_day, calls, batch_id)
+    for the pairs it changed. A late record changes the day on which the call started.
+
+    The state holds every serv_id, so a copy counts once however late it comes.
+    """
+    totals = (stream.select("serv_id", "calling_nbr", "called_nbr", "start_date").dropna().dropDuplicates(["serv_id"])
+              .groupBy("calling_nbr", F.to_date("start_date").alias("call_day")).agg(F.count("*").alias("calls")))
+    return (totals.writeStream.outputMode("update").foreachBatch(_log_updates(log))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def current_daily_totals(spark: SparkSession, log: str) -> DataFrame:
+    """(calling_nbr, call_day, calls): the current totals in the log."""
+    return spark.read.parquet(log).groupBy("calling_nbr", "call_day").agg(F.max("calls").alias("calls"))
+
+
+def call_backs_to_sink(stream: DataFrame, sink: str, checkpoint: str, within_hours: int = 24, late_days: int = 5) -> StreamingQuery:
+    """Append (serv_id, back_serv_id, delay_seconds) once for each call and call back that starts later, by at most ``within_hours``.
+
+    Either record may arrive first. Records that arrive more than ``late_days`` after their start are
+    left out, so both sides of the join, and the serv_ids seen, can go from the state after that time.
+    """
+    # Watermarks need TIMESTAMP, whose clock changes shift times by up to an hour or so; the exact comparison uses the stored times.
+    calls = (stream.select("serv_id", "calling_nbr", "called_nbr", "start_date", "received_at").dropna()
+             .where((F.col("calling_nbr") != F.col("called_nbr"))
+                    & (F.col("received_at") <= F.col("start_date") + F.make_dt_interval(days=F.lit(late_days))))
+             .withColumn("event_time", F.col("start_date").cast("timestamp"))
+             .withWatermark("event_time", f"{24 * late_days + 2} hours").dropDuplicates(["serv_id", "event_time"]))
+    back = calls.select(*[F.col(c).alias(f"back_{c}") for c in calls.columns])
+    pairs = calls.join(back, F.expr(f"""calling_nbr = back_called_nbr AND called_nbr = back_calling_nbr
+        AND back_event_time >= event_time - INTERVAL 2 HOURS AND back_event_time <= event_time + INTERVAL {within_hours + 2} HOURS
+        AND back_start_date > start_date AND back_start_date <= start_date + INTERVAL {within_hours} HOURS"""))
+    found = pairs.select("serv_id", "back_serv_id", F.floor(seconds_between("start_date", "back_start_date")).cast("long").alias("delay_seconds"))
+    return (found.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
 def _clock_hour(time: str) -> Column:
     """The full hour of a time as stored; truncating would go through the session time zone."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))

@@ -1,11 +1,8 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
 from kestrel.sources.calls import CALL_RECORD_SCHEMA
 from kestrel.streaming import calls as st
-from kestrel.streaming.upsert import DailyTotalsTarget
 
 T0 = dt.datetime(2026, 1, 1, 10, 0, 0)
 
@@ -57,13 +54,25 @@ def test_running_counts_and_hourly_volume(spark):
     assert hourly == {T0: (3, 2), T0 + dt.timedelta(hours=1): (1, 1), T0 + dt.timedelta(hours=2): (1, 1)}
 
 
-def test_daily_merge_is_idempotent(spark):
-    target = DailyTotalsTarget(spark, tempfile.mkdtemp(prefix="merge-") + "/t")
-    frames = [spark.createDataFrame(rows, CALL_RECORD_SCHEMA) for rows in BATCHES]
-    assert target.merge(0, frames[0]) and target.merge(1, frames[1])
-    assert not target.merge(1, frames[1])
-    reopened = DailyTotalsTarget(spark, target.root)
-    assert reopened.merge(2, frames[2])
-    got = {(r.calling_nbr, r.call_day): r.calls for r in reopened.table().collect()}
+def test_daily_totals_survive_restart_and_late_copies(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    for rows in [*BATCHES, BATCHES[1]]:
+        write_batch(spark, f"{work}/in", rows)
+        st.daily_totals_to_log(st.arriving_calls(spark, f"{work}/in"), f"{work}/log", f"{work}/ckpt").awaitTermination()
+    got = {(r.calling_nbr, r.call_day): r.calls for r in st.current_daily_totals(spark, f"{work}/log").collect()}
     assert got == {("01", T0.date()): 3, ("02", T0.date()): 2}
-    assert reopened.table().agg(F.sum("calls")).first()[0] == 5
+
+
+def test_call_backs_across_restarts(spark):
+    day = 24 * 60
+    batches = [records([(1, "01", "02", 0, 0.01), (2, "02", "01", 0, 0.01), (3, "01", "01", 1, 0.01)]),
+               # A call back a day later to the minute, one just beyond, and a copy.
+               records([(4, "02", "01", day, 0.01), (5, "02", "01", day + 1, 0.01), (1, "01", "02", 0, 0.01)]),
+               # A call that arrives after its call back, and one that arrives too late to count.
+               records([(6, "01", "02", day - 5, 96), (7, "01", "02", day - 6, 121)])]
+    work = tempfile.mkdtemp(prefix="stream-")
+    for rows in batches:
+        write_batch(spark, f"{work}/in", rows)
+        st.call_backs_to_sink(st.arriving_calls(spark, f"{work}/in"), f"{work}/sink", f"{work}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/sink").collect())
+    assert got == [(1, 4, 86400), (2, 6, 86100), (6, 4, 300), (6, 5, 360)]
