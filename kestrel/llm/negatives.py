@@ -57,7 +57,7 @@ class _Block:
         n, dims = len(self.ids), np.flatnonzero(anchor)
         signs = anchor[dims] > 0
         unread, rows, scores = np.ones(n, bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at, to = 0, min(FIRST_READ, n)
+        at, to, most = 0, min(FIRST_READ, n), -(1 << 62)
         while True:
             if len(dims):
                 part = np.where(signs, self.lists[n - to:n - at, dims][::-1], self.lists[at:to, dims])
@@ -69,16 +69,25 @@ class _Block:
             new = np.flatnonzero(met & unread & fits)
             unread &= ~met
             rows, scores = np.r_[rows, new], np.r_[scores, self._scores(new, anchor)]
-            order = np.lexsort([rows, -scores])
-            rows, scores = rows[order], scores[order]
-            # Scores fall along the rows, so a window is a slice of them.
-            cuts = [tuple(np.searchsorted(-scores, [-high, -low + 1])) for low, high in windows]
-            if to == n or not unread.any() or all(
-                    bound < low or (b - a >= k and bound < scores[a + k - 1]) for (a, b), (low, _) in zip(cuts, windows)):
-                return [(self.ids[rows[a:min(b, a + k)]], scores[a:min(b, a + k)]) for a, b in cuts]
+            most = max(most, int(scores[len(scores) - len(new):].max(initial=most)))
+            done = to == n or not unread.any()
+            # No place can be sure while an unread row may score more than every row read.
+            if done or all(bound < max(low, most) for low, _ in windows):
+                found = [_first(rows, scores, low, high, k) for low, high in windows]
+                if done or all(bound < low or (len(s) == k and bound < s[-1]) for (_, s), (low, _) in zip(found, windows)):
+                    return [(self.ids[r], s) for r, s in found]
             at, to = to, min(2 * to, n)
 
 
+def _first(rows: np.ndarray, scores: np.ndarray, low: int, high: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` rows that score from ``low`` to ``high``, by score, then row."""
+    fit = np.flatnonzero((scores >= low) & (scores <= high))
+    if len(fit) > k:
+        fit = fit[scores[fit] >= np.partition(scores[fit], len(fit) - k)[len(fit) - k]]
+    fit = fit[np.lexsort([rows[fit], -scores[fit]])][:k]
+    return rows[fit], scores[fit]
+
+
 def _in_tiles(anchors: DataFrame, candidates: DataFrame, search: Callable[[pd.Series, _Block], list[tuple]], schema: str) -> DataFrame:
     """The rows that ``search`` finds for each anchor in each block of candidates of its length."""
     blocks = [-(-(df.agg(F.sum(F.size("v"))).first()[0] or 0) // numbers) or 1
