@@ -67,3 +67,35 @@ def distinct_numbers(sketches: DataFrame, periods: list[int]) -> DataFrame:
     ends = sketches.select(F.col("day").alias("period_end"))
     estimate = lambda c: F.hll_sketch_estimate(F.hll_union_agg(c)).cast("double").alias(f"{c}_est")
     return reach.join(ends, "period_end", "left_semi").groupBy("period_end", "days").agg(estimate("callers"), estimate("callees"))
+
+
+def peak_in_progress(calls: DataFrame, slot_seconds: int = 900) -> DataFrame:
+    """(msc, day, peak, peak_at): the most calls in progress at one moment of the day, and the first such moment.
+
+    ``calls`` has ``msc``, ``start_date`` and positive ``seconds``; a call that has ended when another
+    starts doesn't overlap it. Starts and ends are added up within short slots, which must divide a day, and
+    only the slots' totals are carried on. So a busy centre's calls are never put in order in one task.
+    """
+    end = F.col("start_date") + F.make_dt_interval(secs=F.col("seconds"))
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("change"))
+    changes = calls.select("msc", F.explode(F.array(change(F.col("start_date"), 1), change(end, -1))).alias("c"))
+    slot = F.floor(seconds_between(F.expr(EPOCH), "at") / slot_seconds).alias("slot")
+    moments = changes.groupBy("msc", "c.at").agg(F.sum("c.change").alias("change")).select("*", slot)
+    within = moments.withColumn("more", F.sum("change").over(Window.partitionBy("msc", "slot").orderBy("at")))
+    slots = within.groupBy("msc", "slot").agg(F.sum("change").alias("change"), F.min("at").alias("first"),
+                                              F.min(F.struct((-F.col("more")).alias("less"), "at")).alias("top"))
+    in_order = Window.partitionBy("msc").orderBy("slot")
+    carried = slots.withColumn("after", F.sum("change").over(in_order)).withColumn("before", F.col("after") - F.col("change"))
+    day, midnight = F.to_date("first"), lambda d: d.cast("timestamp_ntz")
+    peak = lambda n, at: F.struct((-n).alias("less"), at.alias("at"))
+    # Calls that are in progress at midnight count there, unless something changes at that very moment.
+    opening = F.when(F.col("first") > midnight(day), peak(F.col("before"), midnight(day)))
+    days = carried.groupBy("msc", day.alias("day")).agg(
+        F.min(peak(F.col("before") - F.col("top.less"), F.col("top.at"))).alias("top"),
+        F.min_by(opening, "slot").alias("opening"), F.max_by("after", "slot").alias("after"))
+    by_day = Window.partitionBy("msc").orderBy("day")
+    quiet = days.withColumn("next", F.lead("day").over(by_day)).where("after > 0 AND date_diff(next, day) > 1").select(
+        "msc", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"), "after")
+    found = days.select("msc", "day", F.least("top", "opening").alias("top")).unionByName(
+        quiet.select("msc", "day", peak(F.col("after"), midnight(F.col("day"))).alias("top")))
+    return found.where("top.less < 0").select("msc", "day", (-F.col("top.less")).alias("peak"), F.col("top.at").alias("peak_at"))

@@ -86,12 +86,12 @@ def _triangle_links(w: DataFrame) -> DataFrame:
     """
     und = (w.where(F.col("src") != F.col("dst"))
            .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-           .agg(F.sum(F.when(F.col("src") < F.col("dst"), F.col("n")).otherwise(0)).alias("fw"),
-                F.sum(F.when(F.col("src") > F.col("dst"), F.col("n")).otherwise(0)).alias("bw")))
+           .agg(F.sum(F.when(F.col("src") < F.col("dst"), F.col("n"))).alias("fw"),
+                F.sum(F.when(F.col("src") > F.col("dst"), F.col("n"))).alias("bw")))
     tri = oriented_triangles(degree_oriented(und, swap=[("fw", "bw")]), payload=["fw", "bw"])
 
     def n(x: str, y: str):
-        # Directed weight x -> y inside the triangle (v, u, w), from the lo-to-hi payloads.
+        # Directed weight x -> y inside the triangle (v, u, w), from the lo-to-hi payloads; NULL without an edge.
         side = {("v", "u"): ("vu", "fw"), ("u", "v"): ("vu", "bw"),
                 ("v", "w"): ("vw", "fw"), ("w", "v"): ("vw", "bw"),
                 ("u", "w"): ("uw", "fw"), ("w", "u"): ("uw", "bw")}[(x, y)]
@@ -99,7 +99,7 @@ def _triangle_links(w: DataFrame) -> DataFrame:
 
     roles = [("v", "u", "w"), ("v", "w", "u"), ("u", "v", "w"), ("u", "w", "v"), ("w", "v", "u"), ("w", "u", "v")]
     parts = [F.struct(F.col(a).alias("id"),
-                      F.when((n(a, b) > 0) & (n(a, c) > 0), n(b, c)).otherwise(F.lit(0)).cast("bigint").alias("links"))
+                      F.when(n(a, b).isNotNull() & n(a, c).isNotNull(), n(b, c)).cast("bigint").alias("links"))
              for a, b, c in roles]
     return (tri.select(F.explode(F.array(*parts)).alias("p")).select("p.id", "p.links")
             .where(F.col("links") > 0))
@@ -146,6 +146,21 @@ def caller_score(calls: DataFrame) -> DataFrame:
                     (F.col("links") == 0).alias("no_links")))
 
 
+def duration_weighted_score(calls: DataFrame, durations: DataFrame) -> DataFrame:
+    """(id, talk_seconds, link_seconds, score): ``caller_score`` with every record weighed by its seconds.
+
+    ``durations`` (serv_id, seconds) may repeat rows; a record without a positive duration weighs
+    nothing, but its callee still counts as one. The score is NULL where ``link_seconds`` is 0.
+    """
+    seconds = durations.where("seconds > 0").select("serv_id", "seconds").dropDuplicates(["serv_id"])
+    timed = calls.select("serv_id", "calling_nbr", "called_nbr").join(seconds, "serv_id", "left")
+    w = cut_lineage(timed.groupBy(F.col("calling_nbr").alias("src"), F.col("called_nbr").alias("dst")).agg(
+        F.sum(F.coalesce("seconds", F.lit(0))).alias("n")))
+    talk = w.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("talk_seconds"))
+    links = weighted_callee_links(w).withColumnRenamed("links", "link_seconds")
+    return talk.join(links, "id").withColumn("score", F.try_divide("talk_seconds", "link_seconds"))
+
+
 def low_score_callers(scores: DataFrame, threshold: float = 10.0) -> DataFrame:
     """(id, score): finite scores strictly below ``threshold``."""
     return scores.where(F.col("score").isNotNull() & (F.col("score") < F.lit(threshold))).select("id", "score")

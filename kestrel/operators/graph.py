@@ -129,6 +129,17 @@ def common_friends_pairs(canonical: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n")))
 
 
+def common_friends_in_groups(canonical: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, c, n) as ``common_friends_ordered``, for pairs of one group of ``groups`` (id, group) only.
+
+    Neighbours meet by common friend and group, so pairs of different groups are never formed.
+    """
+    members = groups.select(F.col("id").alias("dst"), "group").dropna()
+    by_group = symmetric_edges(canonical).join(members, "dst").select(F.struct("src", "group").alias("src"), "dst")
+    left, right = salted_sides(cut_lineage(by_group), WEDGE_BLOCK)
+    return left.join(right, ["b", "salt"]).where("a != c").groupBy("a", "c").agg(F.count("*").alias("n"))
+
+
 def common_friends_of(canonical: DataFrame, vertex) -> DataFrame:
     """(a, c, n): neighbours shared by ``vertex`` and each c two steps away, itself included
     (its own count is its degree)."""
@@ -142,10 +153,7 @@ def friend_suggestions(canonical: DataFrame, k: int = 5, groups: DataFrame | Non
     """(member_id, rank, suggested_id, common): top ``k`` non-neighbours by shared neighbours,
     ties to the smaller id. With ``groups`` (id, group) only members of one group are suggested
     to each other."""
-    counts = common_friends_ordered(canonical)
-    if groups is not None:
-        a, c = (groups.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")) for end in "ac")
-        counts = counts.join(a, "a").join(c, "c").where("a_group = c_group").select("a", "c", "n")
+    counts = common_friends_ordered(canonical) if groups is None else common_friends_in_groups(canonical, groups)
     sym = symmetric_edges(canonical)
     candidates = counts.join(sym, (counts.a == sym.src) & (counts.c == sym.dst), "left_anti")
     top = top_k_per_group(candidates, ["a"], [F.col("n").desc(), F.col("c").asc()], k)

@@ -15,7 +15,7 @@ from kestrel.operators.relational import approx_quantiles
 from kestrel.operators.similar import similar_sets
 from kestrel.operators.traversal import mutual_reach
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
-from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_files, read_call_records, split_call_records
+from kestrel.sources.calls import CALL_COLUMNS, distinct_calls, read_call_durations, read_call_files, read_call_records, split_call_records
 
 SAMPLE_SEED = 1234
 SAMPLE_FRACTION = 0.01
@@ -266,3 +266,19 @@ def distinct_numbers_any_period(spark: SparkSession, source_dir: str) -> DataFra
     calls = _raw(spark, source_dir).select("calling_nbr", "called_nbr", "start_date").dropna()
     sketches = write_table(times.number_sketches(calls), f"{run_dir(spark, 'distinct_numbers_any_period')}/days")
     return times.distinct_numbers(sketches, PERIODS)
+
+
+def _durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_call_durations(spark, table_path(source_dir, "call_durations"))
+
+
+def duration_weighted_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every caller's time on calls against the time its callees spend talking to each other."""
+    return ops.duration_weighted_score(_calls(spark, source_dir), _durations(spark, source_dir))
+
+
+def peak_calls_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most calls each switching centre carried at one moment of every day."""
+    calls = _raw(spark, source_dir).where(F.col("start_date").isNotNull()).select("serv_id", "msc", "start_date").dropDuplicates(["serv_id"])
+    seconds = _durations(spark, source_dir).where("seconds > 0").dropDuplicates(["serv_id"])
+    return times.peak_in_progress(calls.join(seconds, "serv_id"))

@@ -176,3 +176,23 @@ d AS (SELECT DISTINCT CAST(start_date AS DATE) AS day, calling_nbr, called_nbr F
 SELECT e.day AS period_end, p.days, count(DISTINCT d.calling_nbr) AS callers, count(DISTINCT d.called_nbr) AS callees
 FROM (SELECT DISTINCT day FROM d) e, (VALUES (7), (30)) p(days), d
 WHERE d.day <= e.day AND d.day > e.day - CAST(p.days AS INTEGER) GROUP BY 1, 2"""
+
+DURATION_WEIGHTED_SCORE_SQL = f"""WITH {_CALLS},
+d AS (SELECT DISTINCT serv_id, seconds FROM call_durations),
+r AS (SELECT calls.*, greatest(coalesce(seconds, 0), 0) AS seconds FROM calls LEFT JOIN d USING (serv_id)),
+callees AS (SELECT DISTINCT calling_nbr AS a, called_nbr AS b FROM r),
+links AS (SELECT x.a AS id, sum(r.seconds) AS n FROM callees x JOIN r ON r.calling_nbr = x.b
+  JOIN callees y ON y.a = x.a AND y.b = r.called_nbr GROUP BY 1),
+talk AS (SELECT calling_nbr AS id, sum(seconds) AS n FROM r GROUP BY 1)
+SELECT id, CAST(talk.n AS BIGINT) AS talk_seconds, CAST(coalesce(links.n, 0) AS BIGINT) AS link_seconds,
+  CASE WHEN links.n > 0 THEN talk.n / links.n END AS score
+FROM talk LEFT JOIN links USING (id)"""
+
+PEAK_CALLS_IN_PROGRESS_SQL = """WITH d AS (SELECT DISTINCT serv_id, seconds FROM call_durations WHERE seconds > 0),
+c AS (SELECT DISTINCT serv_id, msc, start_date AS s, start_date + to_seconds(seconds) AS e
+  FROM call_records JOIN d USING (serv_id) WHERE start_date IS NOT NULL),
+moments AS (SELECT msc, s AS moment FROM c UNION
+  SELECT msc, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS moment FROM c),
+n AS (SELECT m.msc, m.moment, count(*) AS n FROM moments m JOIN c ON c.msc = m.msc AND c.s <= m.moment AND c.e > m.moment GROUP BY 1, 2)
+SELECT msc, CAST(moment AS DATE) AS day, n AS peak, moment AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY msc, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1"""

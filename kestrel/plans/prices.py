@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import yyyy_mm
 from kestrel.operators import timeseries as ts
+from kestrel.operators.correlation import correlations
 from kestrel.operators.relational import approx_quantiles, observe_metrics
 from kestrel.session import run_dir, table_path, write_table
 from kestrel.sources.prices import daily_prices, read_prices, split_prices
@@ -17,6 +18,7 @@ from kestrel.sources.sinks import KeyedParquetStore, hand_to_writer, receipt_sum
 
 LOOKUP_DAY = "2016-03-15"
 EARLIEST_DAYS = 5
+COMMON_DAYS = 30
 RETURN_QUANTILES = [0.05, 0.5, 0.95]
 
 
@@ -177,3 +179,9 @@ def monthly_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every instrument's deepest fall from an earlier peak."""
     return ts.max_drawdown(_daily(spark, source_dir, ["adj_close"]))
+
+
+def return_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How closely every two instruments move together, by their daily returns."""
+    returns = ts.daily_return(_daily(spark, source_dir, ["close"])).where("abs(return_pct) < double('infinity')")
+    return correlations(returns.select(F.col("symbol").alias("name"), F.col("date").alias("day"), F.col("return_pct").alias("value")), COMMON_DAYS)

@@ -92,3 +92,8 @@ f AS (SELECT *, (adj_close / peak - 1) * 100 AS fall FROM p),
 t AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall, date) = 1)
 SELECT t.symbol, max(p.date) AS peak_date, any_value(t.date) AS trough_date, any_value(t.fall) AS drawdown_pct
 FROM t JOIN p ON p.symbol = t.symbol AND p.date <= t.date AND p.adj_close = t.peak GROUP BY 1"""
+
+RETURN_CORRELATIONS_SQL = f"""WITH r AS (SELECT symbol, date, return_pct AS x FROM ({DAILY_RETURN_SQL}) WHERE isfinite(return_pct))
+SELECT p.symbol AS a, q.symbol AS b, count(*) AS days,
+  CASE WHEN min(p.x) < max(p.x) AND min(q.x) < max(q.x) THEN corr(p.x, q.x) END AS correlation
+FROM r p JOIN r q ON q.date = p.date AND p.symbol < q.symbol GROUP BY 1, 2 HAVING count(*) >= 30"""

@@ -11,7 +11,7 @@ from kestrel.operators import classify as nb
 from kestrel.operators.sparse_bayes import fit_sparse, predict_sparse
 from kestrel.session import cut_lineage, run_dir, table_path, write_table
 from kestrel.sources.specimens import MEASUREMENTS, read_specimens, split_specimens, unlabelled_specimens
-from kestrel.sources.vectors import read_labelled_vectors, split_vectors
+from kestrel.sources.vectors import dense_features, parse_vector_lines, read_labelled_vectors, split_vectors
 
 SMOOTHING = 1.0
 
@@ -146,6 +146,20 @@ def load_labelled_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(clean, f"{out}/vectors")
 
 
+def load_vector_files(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled samples from text files of index:value pairs, as vectors of one length; return the clean table.
+
+    Lines that can't be read go to the quarantine as they are.
+    """
+    out = run_dir(spark, "load_vector_files")
+    parsed = write_table(parse_vector_lines(spark.read.text(path)), f"{out}/lines")
+    write_table(parsed.where("NOT readable").select("value"), f"{out}/quarantine")
+    samples = parsed.where("readable")
+    size = samples.agg(F.max(F.element_at(F.concat(F.array(F.lit(-1)), "indices"), -1))).first()[0]
+    sized = samples.withColumn("size", F.lit((size if size is not None else -1) + 1))
+    return write_table(sized.select("label", dense_features().alias("features")), f"{out}/vectors")
+
+
 def _vector_split(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_labelled_vectors(spark, table_path(source_dir, "labelled_vectors")).dropDuplicates(["vec_id"])
     return cut_lineage(nb.assign_split(raw, "vec_id"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +40,15 @@ def read_call_files(spark: SparkSession, path: str) -> DataFrame:
 
     Names may be in any order and case. ``received_at`` may be absent, and is then NULL; a
     file that lacks another column is an error. Empty fields are NULL; quotes are doubled
-    inside quoted text. Files with the same header are read together.
+    inside quoted text. One job finds the headers of all files; files with the same one are read together.
     """
     text = (spark.read.option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
             .option("mode", "FAILFAST").option("header", True))
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        header = tuple(name.strip().lower() for name in text.csv(file).columns)
-        if lacking := [c for c in CALL_COLUMNS if c not in header and c != "received_at"]:
-            raise ValueError(f"{file} lacks the columns {', '.join(lacking)}")
-        by_header.setdefault(header, []).append(file)
     parts = []
-    for header, files in by_header.items():
+    for line, files in _files_by_header(spark, path):
+        header = [name.strip().lower() for name in next(csv.reader([line]))]
+        if lacking := [c for c in CALL_COLUMNS if c not in header and c != "received_at"]:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(lacking)}")
         rows = text.schema(", ".join(f"`{name}` string" for name in header)).csv(files)
         parts.append(rows.select(*[(F.nullif(F.col(f.name), F.lit("")) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name)
                                    for f in CALL_RECORD_SCHEMA.fields]))
@@ -58,6 +57,23 @@ def read_call_files(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Each first line that files below ``path`` have, with those files."""
+    lines = spark.read.text(path)
+    starts = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
+        F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    first = starts.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = [(r["header"], sorted(map(unquote, r["files"]))) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    if sum(len(files) for _, files in found) < len(lines.inputFiles()):
+        raise ValueError(f"a file in {path} has no header")
+    return sorted(found)
+
+
+def read_call_durations(spark: SparkSession, path: str) -> DataFrame:
+    """(serv_id, seconds) of answered calls, as delivered; rows may repeat."""
+    return spark.read.schema("serv_id long, seconds int").parquet(path)
+
+
 def call_reject_reason(fields: list[str] = REQUIRED_CALL_FIELDS):
     """Name of the first required field that is NULL, else NULL."""
     reason = F.lit(None).cast("string")

@@ -39,10 +39,11 @@ def vector_reject_reason():
 
 
 def dense_features(size: str = "size") -> F.Column:
-    """The dense array of length ``size`` with ``values`` at ``indices`` and 0 elsewhere."""
-    lookup = F.map_from_arrays(F.col("indices"), F.col("values"))
-    return F.transform(F.sequence(F.lit(0), F.col(size) - 1),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+    """The dense array of length ``size`` with ``values`` at the ascending ``indices`` and 0 elsewhere."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    before = lambda k: F.coalesce(F.get("indices", k - 1), F.lit(-1))
+    runs = F.transform("indices", lambda i, k: F.concat(zeros(i - before(k) - 1), F.array(F.coalesce(F.get("values", k), F.lit(0.0)))))
+    return F.concat(F.flatten(runs), zeros(F.col(size) - 1 - before(F.size("indices"))))
 
 
 def split_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,3 +53,21 @@ def split_vectors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = good.select("vec_id", "label", F.when(F.col("size") > 0, dense_features())
                         .otherwise(F.array().cast("array<double>")).alias("features"))
     return clean, tagged.where(F.col("reason").isNotNull())
+
+
+def parse_vector_lines(lines: DataFrame) -> DataFrame:
+    """(value, label, indices, values, readable) of lines ``value`` with a label and then index:value pairs.
+
+    Blank lines and lines that start with # are left out. Indices count from 1 in a line, from 0 in the
+    result. A line is readable if all its parts are numbers and its indices ascend from 1 or more.
+    """
+    number, index = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", r"\+?\d+"
+    text = F.trim(F.regexp_replace("value", r"\s+", " "))
+    used = lines.select("value", text.alias("text")).where("text != '' AND NOT startswith(text, '#')")
+    pairs = F.slice(F.split("text", " "), 2, F.size(F.split("text", " ")))
+    read = used.select("value", "text", F.split_part("text", F.lit(" "), F.lit(1)).try_cast("double").alias("label"),
+                       F.transform(pairs, lambda p: F.split_part(p, F.lit(":"), F.lit(1)).try_cast("int") - 1).alias("indices"),
+                       F.transform(pairs, lambda p: F.split_part(p, F.lit(":"), F.lit(2)).try_cast("double")).alias("values"))
+    ascend = F.forall(F.transform("indices", lambda i, k: i > F.coalesce(F.get("indices", k - 1), F.lit(-1))), lambda ok: ok)
+    readable = F.col("text").rlike(f"^{number}( {index}:{number})*$") & F.coalesce(ascend, F.lit(False))
+    return read.select("value", "label", "indices", "values", readable.alias("readable"))
