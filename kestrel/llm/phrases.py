@@ -4,7 +4,7 @@ Phrases are counted length by length. One of k words is a pair: its first k - 1
 frequent phrase themselves, and its last word. The commonest phrases and words are numbered by
 frequency, so most pairs fall into few tiles of a table of numbers by numbers. A tile is counted by direct
 address. Where a task has few of its pairs, it sends them on as a sorted list of cells. Pairs without numbers
-are counted by sorting. Then the frequent pairs are ranked anew for the next length.
+are dealt to parts by their hash, sent on as sorted lists too and counted part by part. Then the frequent pairs are ranked anew for the next length.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from kestrel.session import cut_lineage
 NUMBERED = 1 << 16  # phrases, and words, that get numbers; the others are counted by sorting
 CELLS = 1 << 16  # of a tile, 256 numbers by 256
 FULL_TILE = 2 * CELLS  # pairs from which a tile's cells are counted before it is sent on
-ROW_PAIRS = 1 << 13  # of a thin tile
+BAND_BITS = 22  # of the cells of 64 neighbouring tiles; their thin ones travel and are counted together
+ROW_PAIRS = 1 << 10  # of thin tiles; rows are small, as thousands of them reach a worker at once
 ROW_CELLS = 1 << 12  # of a full one
 HELD_PAIRS = 1 << 22  # pairs held at once, at 4 bytes each
 HELD_OTHERS = 1 << 18  # pairs without numbers held at once
+ROW_OTHERS = 1 << 8
+PART_WORDS = 1 << 20  # words of the input for each part of the pairs without numbers
 SLOT_BITS = 24  # frequent phrases are marked by so many bits of their hash
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -150,63 +153,107 @@ def _codes(i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _tiles(codes: np.ndarray) -> pd.DataFrame:
-    """(tile, first, cells, counts): thin tiles as sorted cells, full ones as the counts of all cells from ``first`` on."""
+    """(band, first, cells, counts): the pairs of thin tiles as sorted cells of their band, and of full ones the
+    counts of all cells, from cell ``first`` of the band on."""
     codes = np.sort(codes)
-    cells = (codes & (CELLS - 1)).astype(np.uint16)
-    cuts = np.flatnonzero(np.diff(codes >> 16)) + 1
+    start = np.flatnonzero(np.diff(codes >> 16, prepend=~codes[:1] >> 16))
+    tiles, size = codes[start] >> 16, np.diff(start, append=len(codes))
     rows: list[tuple] = []
-    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)]):
-        tile = int(codes[a] >> 16)
-        if b - a >= FULL_TILE:
-            counts = np.bincount(cells[a:b], minlength=CELLS).astype(np.uint32)
-            rows += [(tile, at, None, counts[at:at + ROW_CELLS].tobytes()) for at in range(0, CELLS, ROW_CELLS)]
-        else:
-            rows += [(tile, 0, cells[at:min(b, at + ROW_PAIRS)].tobytes(), None) for at in range(a, b, ROW_PAIRS)]
-    return pd.DataFrame(rows, columns=["tile", "first", "cells", "counts"])
+    for tile, a, n in zip(*(x[size >= FULL_TILE].tolist() for x in (tiles, start, size))):
+        counts = np.bincount(codes[a:a + n] & (CELLS - 1), minlength=CELLS).astype(np.uint32)
+        band, first = divmod(tile << 16, 1 << BAND_BITS)
+        rows += [(band, first + at, None, counts[at:at + ROW_CELLS].tobytes()) for at in range(0, CELLS, ROW_CELLS)]
+    thin = codes[np.repeat(size < FULL_TILE, size)]
+    bands, cells = thin >> BAND_BITS, thin & ((1 << BAND_BITS) - 1)
+    cuts = np.flatnonzero(np.diff(bands)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(thin)]):
+        rows += [(int(bands[a]), 0, cells[at:min(b, at + ROW_PAIRS)].tobytes(), None) for at in range(a, b, ROW_PAIRS)]
+    return pd.DataFrame(rows, columns=["band", "first", "cells", "counts"])
 
 
 def _tile_sums(tiles: DataFrame, least: int, lefts: _Frequent, words: _Frequent) -> DataFrame:
-    """The pairs found ``least`` times. Each tile is added up by direct address, a batch of rows at a time."""
+    """The pairs found ``least`` times. Each band is added up by direct address as its rows come in."""
 
-    def frequent(tile: int, sums: np.ndarray) -> pd.DataFrame:
+    def frequent(band: int, sums: np.ndarray) -> pd.DataFrame:
         cells = np.flatnonzero(sums >= least)
-        left, word = lefts.by_rank[(tile >> 8 << 8) + (cells >> 8)], words.by_rank[((tile & 255) << 8) + (cells & 255)]
+        codes = cells + (band << BAND_BITS)
+        left = lefts.by_rank[(codes >> 24 << 8) + (codes >> 8 & 255)]
+        word = words.by_rank[((codes >> 16 & 255) << 8) + (codes & 255)]
         return pd.DataFrame({"unit": _joined(left, word).astype(np.int64), "left": left.astype(np.int64), "word": word.astype(np.int64), "n": sums[cells]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tile, sums = None, np.zeros(CELLS, np.int64)
+        band, sums = None, np.zeros(1 << BAND_BITS, np.int64)
         for batch in batches:
-            numbers, found = batch["tile"].to_numpy(), []
-            cuts = np.flatnonzero(np.diff(numbers)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-                if a == b:
-                    continue
-                if numbers[a] != tile:
-                    if tile is not None and sums.max() >= least:
-                        found.append(frequent(tile, sums))
-                    tile, sums = int(numbers[a]), np.zeros(CELLS, np.int64)
-                part = batch.iloc[a:b]
-                sums += np.bincount(np.frombuffer(b"".join(part["cells"].dropna()), np.uint16), minlength=CELLS)
-                full = part["counts"].notna()
-                for first, counts in zip(part["first"][full], part["counts"][full]):
+            for number, first, cells, counts in zip(batch["band"], batch["first"], batch["cells"], batch["counts"]):
+                if number != band:
+                    if band is not None:
+                        yield frequent(band, sums)
+                        sums[:] = 0
+                    band = number
+                if cells is not None:
+                    np.add.at(sums, np.frombuffer(cells, np.uint32), 1)
+                else:
                     sums[first:first + ROW_CELLS] += np.frombuffer(counts, np.uint32)
-            if found:
-                yield pd.concat(found)
-        if tile is not None:
-            yield frequent(tile, sums)
+        if band is not None:
+            yield frequent(band, sums)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(run, "unit long, left long, word long, n long")
+    return tiles.repartition("band").sortWithinPartitions("band").mapInPandas(run, "unit long, left long, word long, n long")
 
 
-def _phrase_counts(docs: DataFrame, length: int, least: int, lefts: _Frequent, words: _Frequent, size: int) -> DataFrame:
-    """(unit, left, word, n) of phrases of ``length`` words that occur ``least`` times."""
+_PAIR = np.dtype([("unit", np.uint64), ("left", np.uint64), ("word", np.uint64), ("n", np.int64)])
+
+
+def _added(pairs: np.ndarray) -> np.ndarray:
+    """Each pair once, sorted by its hash, with the sum of its counts."""
+    pairs = pairs[np.argsort(pairs["unit"], kind="stable")]
+    first = np.flatnonzero(np.diff(pairs["unit"], prepend=~pairs["unit"][:1]))
+    once = pairs[first]
+    once["n"] = np.add.reduceat(pairs["n"], first) if len(first) else 0
+    return once
+
+
+def _lists(left: np.ndarray, word: np.ndarray, bits: int) -> pd.DataFrame:
+    """(part, pairs): sorted lists of pairs, dealt by the first ``bits`` bits of their hash."""
+    pairs = np.empty(len(left), _PAIR)
+    pairs["unit"], pairs["left"], pairs["word"], pairs["n"] = _joined(left, word), left, word, 1
+    pairs = _added(pairs)
+    parts = (pairs["unit"] >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(parts, prepend=-1))
+    rows = [(parts[a], pairs[at:min(b, at + ROW_OTHERS)].tobytes())
+            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(pairs)]) for at in range(a, b, ROW_OTHERS)]
+    return pd.DataFrame(rows, columns=["part", "pairs"])
+
+
+def _list_sums(lists: DataFrame, least: int) -> DataFrame:
+    """The pairs found ``least`` times. A part is added up as its lists come in, so a task holds one part's pairs."""
 
-    def others(left: np.ndarray, word: np.ndarray) -> pd.DataFrame:
-        units, first, counts = np.unique(_joined(left, word), return_index=True, return_counts=True)
-        return pd.DataFrame({"unit": units.astype(np.int64), "left": left[first].astype(np.int64), "word": word[first].astype(np.int64), "n": counts})
+    def frequent(held: list[np.ndarray]) -> pd.DataFrame:
+        sums = _added(np.concatenate(held))
+        return pd.DataFrame(sums[sums["n"] >= least]).astype(np.int64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, held, new = None, [], 0
+        for batch in batches:
+            for number, pairs in zip(batch["part"], batch["pairs"]):
+                if number != part and held:
+                    yield frequent(held)
+                    held, new = [], 0
+                part = number
+                held.append(np.frombuffer(pairs, _PAIR))
+                new += len(held[-1])
+                if new >= max(HELD_OTHERS, len(held[0])):
+                    held, new = [_added(np.concatenate(held))], 0
+        if held:
+            yield frequent(held)
+
+    return lists.repartition("part").sortWithinPartitions("part").mapInPandas(run, "unit long, left long, word long, n long")
+
+
+def _phrase_counts(docs: DataFrame, length: int, least: int, lefts: _Frequent, words: _Frequent, size: int, bits: int) -> DataFrame:
+    """(unit, left, word, n) of phrases of ``length`` words that occur ``least`` times."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["tile", "first", "cells", "counts", "unit", "left", "word", "n"]
+        columns = ["band", "first", "cells", "counts", "part", "pairs"]
         codes, rest, held, held_rest = [], [], 0, 0
         for batch in batches:
             for block, _ in _blocks(batch, length - 1, size):
@@ -227,18 +274,17 @@ def _phrase_counts(docs: DataFrame, length: int, least: int, lefts: _Frequent, w
                     yield _tiles(np.concatenate(codes)).reindex(columns=columns)
                     codes, held = [], 0
                 if held_rest >= HELD_OTHERS:
-                    yield others(*map(np.concatenate, zip(*rest))).reindex(columns=columns)
+                    yield _lists(*map(np.concatenate, zip(*rest)), bits).reindex(columns=columns)
                     rest, held_rest = [], 0
         if held:
             yield _tiles(np.concatenate(codes)).reindex(columns=columns)
         if held_rest:
-            yield others(*map(np.concatenate, zip(*rest))).reindex(columns=columns)
+            yield _lists(*map(np.concatenate, zip(*rest)), bits).reindex(columns=columns)
 
-    counts = cut_lineage(docs.mapInPandas(run, "tile int, first int, cells binary, counts binary, unit long, left long, word long, n long"))
-    sorted_pairs = counts.where("unit IS NOT NULL").groupBy("unit").agg(
-        F.min("left").alias("left"), F.min("word").alias("word"), F.sum("n").alias("n")).where(F.col("n") >= least)
-    tiles = counts.where("tile IS NOT NULL").select("tile", "first", "cells", "counts")
-    return _tile_sums(tiles, least, lefts, words).unionByName(sorted_pairs)
+    counts = cut_lineage(docs.mapInPandas(run, "band int, first int, cells binary, counts binary, part long, pairs binary"))
+    lists = counts.where("part IS NOT NULL").select("part", "pairs")
+    tiles = counts.where("band IS NOT NULL").select("band", "first", "cells", "counts")
+    return _tile_sums(tiles, least, lefts, words).unionByName(_list_sums(lists, least))
 
 
 def _frequent_phrases(docs: DataFrame, least: int, longest: int, size: int) -> tuple[DataFrame, DataFrame]:
@@ -246,11 +292,13 @@ def _frequent_phrases(docs: DataFrame, least: int, longest: int, size: int) -> t
     counts = cut_lineage(_word_counts(docs, size).where(F.col("unit").isNull() | (F.col("n") >= least)))
     single = counts.where("unit IS NOT NULL").select("lang", "unit", F.array("text").alias("words"), "n")
     words = parts = _Frequent(single)
+    total = counts.where("unit IS NULL").agg(F.sum("n")).first()[0] or 0
+    bits = (total // PART_WORDS).bit_length()
     found, level = single, single
     for length in range(2, longest + 1):
         if not len(parts.by_rank):
             break
-        pairs = _phrase_counts(docs, length, least, parts, words, size)
+        pairs = _phrase_counts(docs, length, least, parts, words, size, bits)
         level = cut_lineage(pairs.join(level.select("lang", F.col("unit").alias("left"), "words"), "left")
                             .join(single.select(F.col("unit").alias("word"), F.col("words").alias("last")), "word")
                             .select("lang", "unit", F.concat("words", "last").alias("words"), "n"))

@@ -45,6 +45,7 @@ def test_equals_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, lang, "x", None) for i, (t, lang) in enumerate(rows)], SCHEMA)
     for least, first, block, numbered in ((10, 100_000, 1 << 20, 1 << 16), (10, 40, 700, 5)):
         monkeypatch.setattr(phrases, "NUMBERED", numbered)
+        monkeypatch.setattr(phrases, "PART_WORDS", 16 * numbered)
         want = brute_force(rows, least, first)
         assert len(want) >= 80
         got = [tuple(r) for r in phrases.find_phrases(docs, least, 5, first, block).collect()]
@@ -63,7 +64,7 @@ def test_full_and_thin_tiles(spark, monkeypatch):
     tiles = [phrases._tiles(phrases._codes(i[a:a + 10_000], j[a:a + 10_000])) for a in (0, 10_000)]
     assert all(t["cells"].isna().any() and t["counts"].isna().any() for t in tiles)
     rows = [tuple(None if x is None else x for x in r) for t in tiles for r in t.astype(object).itertuples(index=False)]
-    found = phrases._tile_sums(spark.createDataFrame(rows, "tile int, first int, cells binary, counts binary"), 2, known, known).collect()
+    found = phrases._tile_sums(spark.createDataFrame(rows, "band int, first int, cells binary, counts binary"), 2, known, known).collect()
     want = Counter(zip(known.by_rank[i].astype(np.int64).tolist(), known.by_rank[j].astype(np.int64).tolist()))
     assert {(r.left, r.word): r.n for r in found} == {pair: n for pair, n in want.items() if n >= 2}
 
