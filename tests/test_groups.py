@@ -123,6 +123,19 @@ def test_strongest_links(spark):
     links = [(a, b, rng.randint(1, 4)) for a, b in sorted(undirected(side_by_side(random_graphs(4, 12, 40))))]
     got = [tuple(r) for r in strongest_links(spark.createDataFrame(links, "a long, b long, n long")).collect()]
     assert len(got) == len(set(got)) and set(got) == kruskal(links)
+    assert strongest_links(spark.createDataFrame([], "a long, b long, n long")).collect() == []
+
+
+def test_strongest_links_take_few_jobs(spark):
+    # One chain whose links get stronger along the way, so that all choices follow each other.
+    links = [(i, i + 1, i) for i in range(64)]
+    spark.sparkContext.setJobGroup("chain", "strongest links of a chain")
+    try:
+        assert {tuple(r) for r in strongest_links(spark.createDataFrame(links, "a long, b long, n long")).collect()} == set(links)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 40
 
 
 def similar_pairs(sets, threshold, least):
