@@ -44,12 +44,10 @@ def parse_packed_vertices(lines: DataFrame, col: str = "value") -> DataFrame:
 def parse_packed_edges(lines: DataFrame, col: str = "value") -> DataFrame:
     """(src, dst) from alternating tokens; a line with an odd token count is an error."""
     toks = _tokens(F.col(col))
-    n = F.size(toks)
-    pairs = F.transform(F.sequence(F.lit(0), (F.floor(n / 2) - 1).cast("int")),
-                        lambda k: F.struct(F.element_at(toks, 2 * k + 1).alias("src"),
-                                           F.element_at(toks, 2 * k + 2).alias("dst")))
-    checked = (F.when(n % 2 == 1, F.raise_error(F.lit("packed edge line has an odd number of tokens")))
-               .when(n > 0, pairs))
+    # Both halves are taken in one pass each, so that a long line costs no more a token than a short one.
+    pairs = F.arrays_zip(F.filter(toks, lambda t, i: i % 2 == 0).alias("src"), F.filter(toks, lambda t, i: i % 2 == 1).alias("dst"))
+    checked = (F.when(F.size(toks) % 2 == 1, F.raise_error(F.lit("packed edge line has an odd number of tokens")))
+               .otherwise(pairs))
     return lines.select(F.posexplode(checked).alias("pos", "p")).select("p.src", "p.dst")
 
 

@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -39,6 +40,13 @@ def test_packed_ids_keep_their_spaces(spark):
         packed.parse_packed_scores(lines("'a','b'||1")).collect()
 
 
+def test_long_packed_edge_line_is_read_in_one_pass(spark):
+    start, n = time.monotonic(), 30_000
+    line = spark.range(1).selectExpr(f"concat_ws(',', sequence(1, {2 * n})) AS value")
+    assert packed.parse_packed_edges(line).where("int(src) % 2 = 1 AND dst = src + 1").count() == n
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("n", [0, 1, 5])
 def test_export_has_two_files_however_few_rows(spark, tmp_path, n):
     out = str(tmp_path / "out")
