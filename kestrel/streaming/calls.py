@@ -10,6 +10,10 @@ values again without changing the result.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,24 @@ from kestrel.sources.calls import CALL_RECORD_SCHEMA
 
 # Records may reach the collector up to this long after the call started and still count.
 DEFAULT_LATENESS = "5 days"
+# Records whose state one task can hold well.
+RECORDS_PER_STATE = 1_000_000
+
+
+@contextmanager
+def state_for(spark: SparkSession, records: int) -> Iterator[None]:
+    """Jobs first started in this block spread their state over as many tasks as ``records`` in all call for.
+
+    Every batch opens and saves the state of every task, however few records it brings, so many small
+    batches take long with the session's usual number of tasks. A restarted job keeps its number.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, math.ceil(records / RECORDS_PER_STATE))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 def arriving_calls(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:

@@ -63,6 +63,16 @@ def test_daily_totals_survive_restart_and_late_copies(spark):
     assert got == {("01", T0.date()): 3, ("02", T0.date()): 2}
 
 
+def test_state_is_spread_by_the_number_of_records(spark):
+    work, usual = tempfile.mkdtemp(prefix="stream-"), spark.conf.get("spark.sql.shuffle.partitions")
+    write_batch(spark, f"{work}/in", BATCHES[0])
+    with st.state_for(spark, 2_500_000):
+        job = st.daily_totals_to_log(st.arriving_calls(spark, f"{work}/in"), f"{work}/log", f"{work}/ckpt")
+        job.awaitTermination()
+    assert {o.numShufflePartitions for o in job.recentProgress[0].stateOperators} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_call_backs_across_restarts(spark):
     day = 24 * 60
     batches = [records([(1, "01", "02", 0, 0.01), (2, "02", "01", 0, 0.01), (3, "01", "01", 1, 0.01)]),
