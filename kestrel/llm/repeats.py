@@ -23,7 +23,9 @@ LENGTH = 50
 GRAM = 18
 WINDOW = LENGTH - GRAM + 1  # hashes in a passage; also the most passages in one string
 GROUP_BYTES = 8 << 20  # text handled at once
+STEP = BLOCK // 4  # passages hashed at once
 SLICE = 1 << 14  # strings whose passages are marked at once
+PARTS = 8  # parts of a bucket, by hash, that are sorted one after another
 PLACE = np.uint64((1 << 21) - 1)  # low bits of a hash, which give way to its place in a block
 LAST_ID = (1 << 63) - 1  # stands for a null id
 
@@ -38,14 +40,14 @@ class _Texts:
         coded = [t.encode("utf-8", "surrogatepass") for t in docs["text"]]
         self.data = np.frombuffer(b"".join(coded), np.uint8)
         self.ends = np.cumsum([len(c) for c in coded], dtype=np.int64)
-        parts = [self._strings(at) for at in range(0, max(len(self.data) - LENGTH + 1, 0), BLOCK)]
+        parts = [self._strings(at) for at in range(0, max(len(self.data) - LENGTH + 1, 0), STEP)]
         self.first, self.count, self.key, self.text = (
             np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.uint64 if k > 1 else np.int64) for k in range(4))
         self.doc = np.searchsorted(self.ends, self.first, "right")
 
     def _strings(self, at: int) -> tuple[np.ndarray, ...]:
         """(first passage, number of passages, hash they share, hash of the text) of each string."""
-        part = self.data[at:at + BLOCK + LENGTH - 1]
+        part = self.data[at:at + STEP + LENGTH - 1]
         sums = byte_sums(part)
         least = (span_hashes(sums, GRAM) & ~PLACE) | np.arange(len(part) - GRAM + 1, dtype=np.uint64)
         width = 1
@@ -105,11 +107,12 @@ def _shared_hashes(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _strings_of(buckets: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Each group's different strings of shared hashes, with the smallest id that has them."""
+    """Each group's different strings of shared hashes, with the smallest id that has them and their part of the bucket."""
+    columns = ["bucket", "group", "numbers", "parts", "ids", "counts", "text"]
 
     def run(group: tuple, docs: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         if docs.empty or shared.empty:
-            return pd.DataFrame([], columns=["bucket", "group", "numbers", "ids", "counts", "text"])
+            return pd.DataFrame([], columns=columns)
         texts = _Texts(docs)
         numbers = np.sort(np.unique(texts.text, return_index=True)[1])
         numbers = numbers[np.isin(texts.key[numbers], np.frombuffer(b"".join(shared["keys"]), np.uint64))]
@@ -117,8 +120,9 @@ def _strings_of(buckets: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], p
         for bucket, p in _by_bucket(texts.key[numbers], buckets):
             n = numbers[p]
             text = texts.data[_ranges(texts.first[n], texts.count[n] + LENGTH - 1)]
-            rows.append((bucket, group[0], n.tobytes(), texts.ids[texts.doc[n]].tobytes(), texts.count[n].tobytes(), text.tobytes()))
-        return pd.DataFrame(rows, columns=["bucket", "group", "numbers", "ids", "counts", "text"])
+            parts = ((texts.key[n] >> np.uint64(21)) // np.uint64(buckets) % np.uint64(PARTS)).astype(np.uint8)
+            rows.append((bucket, group[0], n.tobytes(), parts.tobytes(), texts.ids[texts.doc[n]].tobytes(), texts.count[n].tobytes(), text.tobytes()))
+        return pd.DataFrame(rows, columns=columns)
 
     return run
 
@@ -169,10 +173,8 @@ def sorted_passages(text: np.ndarray, starts: np.ndarray, follows: np.ndarray) -
     return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
-def _repeated_passages(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each group its strings that repeat a smaller id: a bit for each passage that does."""
-    ids, counts, numbers = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "counts", "numbers"))
-    text = np.frombuffer(b"".join(rows["text"]), np.uint8)
+def _marks(text: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of the strings in ``text`` a bit for each of its passages that a smaller id has too."""
     sizes = counts + LENGTH - 1
     starts = _ranges(np.cumsum(sizes) - sizes, counts)
     string = np.repeat(np.arange(len(counts)), counts)
@@ -191,6 +193,22 @@ def _repeated_passages(rows: pd.DataFrame) -> pd.DataFrame:
     place = (starts - starts[np.searchsorted(string, string)]).astype(np.uint64)
     bits = np.zeros(len(counts), np.uint64)
     np.bitwise_or.at(bits, string[repeats], np.uint64(1) << place[repeats])
+    return bits
+
+
+def _repeated_passages(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each group its strings that repeat a smaller id: a bit for each passage that does.
+
+    Equal passages share their hash, so the parts of a bucket can be sorted by themselves."""
+    ids, counts, numbers = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "counts", "numbers"))
+    parts = np.frombuffer(b"".join(rows["parts"]), np.uint8)
+    text = np.frombuffer(b"".join(rows["text"]), np.uint8)
+    sizes = counts + LENGTH - 1
+    starts = np.cumsum(sizes) - sizes
+    bits = np.zeros(len(counts), np.uint64)
+    for part in np.unique(parts):
+        here = np.flatnonzero(parts == part)
+        bits[here] = _marks(text[_ranges(starts[here], sizes[here])], ids[here], counts[here])
     found = []
     cuts = np.cumsum([len(n) // 8 for n in rows["numbers"]])[:-1]
     for group, n, b in zip(rows["group"], np.split(numbers, cuts), np.split(bits, cuts)):
@@ -211,18 +229,16 @@ def _without_repeats(group: tuple, docs: pd.DataFrame, repeated: pd.DataFrame) -
     # A string that a smaller id in this group has too is repeated as a whole.
     bits[texts.ids[texts.doc[first[same]]] < texts.ids[texts.doc]] = np.uint64((1 << WINDOW) - 1)
     # How many more repeated passages cover a byte than the one before, from a slice of strings at a time.
-    cover = np.zeros(len(texts.data) + 1, np.int32)
+    cover = np.zeros(len(texts.data) + 1, np.int8)
     some = np.flatnonzero(bits)
     for at in range(0, len(some), SLICE):
         part = some[at:at + SLICE]
         string, place = np.nonzero((bits[part][:, None] >> np.arange(WINDOW, dtype=np.uint64)) & np.uint64(1))
         inside = place < texts.count[part][string]
         starts = texts.first[part][string[inside]] + place[inside]
-        if len(starts):
-            begin, new = starts[0], np.bincount(starts - starts[0]).astype(np.int32)
-            cover[begin:begin + len(new)] += new
-            cover[begin + LENGTH:begin + LENGTH + len(new)] -= new
-    gone = np.cumsum(cover, out=cover)[:-1] > 0
+        cover[starts] += 1  # no passage is in two strings
+        cover[starts + LENGTH] -= 1
+    gone = np.cumsum(cover, dtype=np.int8, out=cover)[:-1] > 0
     rows = []
     for i, h, a, b in zip(texts.ids.tolist(), texts.hashes.tolist(), np.r_[0, texts.ends[:-1]].tolist(), texts.ends.tolist()):
         here = gone[a:b]
@@ -252,7 +268,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hashes = by_group(read).applyInPandas(_hashes_of(groups), "bucket long, group long, keys binary")
     shared = hashes.groupBy("bucket").applyInPandas(_shared_hashes, "group long, keys binary")
     strings = by_group(read).cogroup(by_group(shared)).applyInPandas(
-        _strings_of(groups), "bucket long, group long, numbers binary, ids binary, counts binary, text binary")
+        _strings_of(groups), "bucket long, group long, numbers binary, parts binary, ids binary, counts binary, text binary")
     repeated = strings.groupBy("bucket").applyInPandas(_repeated_passages, "group long, numbers binary, bits binary")
     found = by_group(read).cogroup(by_group(repeated)).applyInPandas(
         _without_repeats, "id long, text_hash long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

@@ -1,12 +1,14 @@
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kestrel.llm import packing
+from kestrel.llm import packing, repeats
 from kestrel.llm.decontaminate import find_benchmark_passages
 from kestrel.llm.repeats import LENGTH, remove_repeats, sorted_passages
 from kestrel.llm.tokens import encoder
@@ -62,6 +64,20 @@ def test_removed_repeats_equal_brute_force(spark):
     assert any(r.spans for r in got) and remove_repeats(empty(spark)).collect() == []
 
 
+def test_repeats_are_found_in_little_memory():
+    # Made-up letters: the second group of documents copies the first.
+    letters = np.random.default_rng(5).choice(list("abcdefgh "), (50, 20_000))
+    docs = pd.DataFrame({"id": range(100), "text": ["".join(t) for t in letters] * 2, "text_hash": range(100)})
+    groups = [docs[:50], docs[50:]]
+    keys = pd.concat([repeats._hashes_of(1)((g,), d) for g, d in enumerate(groups)])
+    strings = pd.concat([repeats._strings_of(1)((g,), d, keys) for g, d in enumerate(groups)])
+    tracemalloc.start()
+    found = repeats._repeated_passages(strings)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["group"]) == {1} and peak < 15 * sum(map(len, strings["text"]))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text("ab", min_size=LENGTH, max_size=90) | st.integers(LENGTH, 120).map(lambda n: "a" * n), min_size=1, max_size=5))
 def test_two_stage_sorting_orders_passages(texts):
