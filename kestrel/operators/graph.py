@@ -7,6 +7,8 @@ pair, ``src < dst``) and symmetric (both directions).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from kestrel.session import cut_lineage
 
 # A middle vertex with more neighbours than this has its wedges split over several tasks.
 WEDGE_BLOCK = 2_000
+# Pairs of neighbours that one task forms or counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -101,16 +105,48 @@ def salted_sides(sym: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
+def neighbour_pairs(sym: DataFrame, block: int = WEDGE_BLOCK) -> tuple[DataFrame, int]:
+    """(a, b, c), a < c, once for every two neighbours a and c of each b, and how many tasks suit their number.
+
+    The neighbours of a middle with degree d are dealt into ceil(d / block) parts by a hash, and
+    every two parts meet by themselves, so no task pairs all d x d. The number of tasks follows the
+    number of pairs, as that of the edges says little about the work and memory they need.
+    """
+    counts = cut_lineage(sym.groupBy(F.col("src").alias("b")).agg(F.count("*").alias("deg")))
+    pairs = counts.agg(F.sum(F.col("deg") * (F.col("deg") - 1.0) / 2)).first()[0] or 0
+    tasks = max(sym.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+    hot = counts.where(F.col("deg") > F.lit(block)).select("b", F.ceil(F.col("deg") / F.lit(block)).cast("int").alias("parts"))
+    dealt = (sym.select(F.col("src").alias("b"), F.col("dst").alias("x")).join(hot, "b", "left")
+             .withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("x"), F.col("parts")).cast("int")))
+    left = dealt.select("b", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("x").alias("one"))
+    right = dealt.select("b", F.explode(F.sequence(F.lit(0), "part")).alias("i"), F.col("part").alias("j"), F.col("x").alias("other"))
+    met = (left.repartition(tasks, "b", "i", "j").join(right.repartition(tasks, "b", "i", "j"), ["b", "i", "j"])
+           .where((F.col("i") < F.col("j")) | (F.col("one") < F.col("other"))))
+    return met.select(F.least("one", "other").alias("a"), "b", F.greatest("one", "other").alias("c")), tasks
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Every row of ``pairs`` also with ``a`` and ``c`` exchanged."""
+    rest = [c for c in pairs.columns if c not in ("a", "c")]
+    way = lambda a, c: F.struct(F.col(a).alias("a"), F.col(c).alias("c"))
+    return pairs.select(F.explode(F.array(way("a", "c"), way("c", "a"))).alias("way"), *rest).select("way.a", *rest, "way.c")
+
+
 def wedges(canonical: DataFrame, condition: Column | None = None,
            block: int = WEDGE_BLOCK) -> DataFrame:
     """Paths (a, b, c) with a-b and b-c edges and a != c, each direction separately.
 
-    ``condition`` (over columns a, b, c) is applied in the join, e.g. ``a < c``.
+    Only those that meet ``condition`` (over columns a, b, c), if given.
     """
-    left, right = salted_sides(symmetric_edges(canonical), block)
-    cond = [left.b == right.b, left.salt == right.salt, left.a != right.c]
-    joined = left.join(right, cond).select(left.a, left.b, right.c)
-    return joined.where(condition) if condition is not None else joined
+    paths = _both_ways(neighbour_pairs(symmetric_edges(canonical), block)[0])
+    return paths.where(condition) if condition is not None else paths
+
+
+def _common_counts(sym: DataFrame) -> DataFrame:
+    """(a, c, n), a < c: how many vertices have both as neighbours."""
+    pairs, tasks = neighbour_pairs(sym)
+    return pairs.select("a", "c").repartition(tasks, "a", "c").groupBy("a", "c").agg(F.count("*").alias("n"))
 
 
 def two_hop_paths(canonical: DataFrame) -> DataFrame:
@@ -125,8 +161,7 @@ def common_friends_ordered(canonical: DataFrame) -> DataFrame:
 
 def common_friends_pairs(canonical: DataFrame) -> DataFrame:
     """(a, b, n) for unordered pairs a < b sharing n >= 1 neighbours."""
-    return (wedges(canonical, F.col("a") < F.col("c")).groupBy("a", F.col("c").alias("b"))
-            .agg(F.count("*").alias("n")))
+    return _common_counts(symmetric_edges(canonical)).withColumnRenamed("c", "b")
 
 
 def common_friends_in_groups(canonical: DataFrame, groups: DataFrame) -> DataFrame:
@@ -136,8 +171,7 @@ def common_friends_in_groups(canonical: DataFrame, groups: DataFrame) -> DataFra
     """
     members = groups.select(F.col("id").alias("dst"), "group").dropna()
     by_group = symmetric_edges(canonical).join(members, "dst").select(F.struct("src", "group").alias("src"), "dst")
-    left, right = salted_sides(cut_lineage(by_group), WEDGE_BLOCK)
-    return left.join(right, ["b", "salt"]).where("a != c").groupBy("a", "c").agg(F.count("*").alias("n"))
+    return _both_ways(_common_counts(cut_lineage(by_group))).select("a", "c", "n")
 
 
 def common_friends_of(canonical: DataFrame, vertex) -> DataFrame:

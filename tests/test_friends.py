@@ -119,3 +119,11 @@ def test_members_in_no_triangle_can_have_null(spark, sf001):
     zero = {r.id: r.n for r in plans.triangle_count(spark, sf001).collect()}
     null = {r.id: r.n for r in plans.triangle_count(spark, sf001, absent=None).collect()}
     assert 0 in zero.values() and null == {i: n or None for i, n in zero.items()}
+
+
+def test_pairs_are_counted_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    # Made-up star: 200 edges, but 19 900 pairs with a common friend.
+    monkeypatch.setattr(g, "PAIRS_PER_TASK", 500, raising=False)
+    star = spark.range(1, 201).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    sizes = [r["count"] for r in g.common_friends_pairs(star).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 19_900 and max(sizes) < 1_000
