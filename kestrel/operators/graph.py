@@ -156,7 +156,7 @@ def two_hop_paths(canonical: DataFrame) -> DataFrame:
 
 def common_friends_ordered(canonical: DataFrame) -> DataFrame:
     """(a, c, n) for ordered pairs a != c sharing n >= 1 neighbours."""
-    return wedges(canonical).groupBy("a", "c").agg(F.count("*").alias("n"))
+    return _both_ways(_common_counts(symmetric_edges(canonical))).select("a", "c", "n")
 
 
 def common_friends_pairs(canonical: DataFrame) -> DataFrame:
