@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import high_end, low_end
-from kestrel.operators.relational import hot_keys, join_hot_keys, top_k_per_group
+from kestrel.operators.relational import hot_keys, join_hot_keys, top_k, top_k_per_group
 from kestrel.session import cut_lineage
 
 # A middle vertex with more neighbours than this has its wedges split over several tasks.
 WEDGE_BLOCK = 2_000
 # Pairs of neighbours that one task forms or counts.
 PAIRS_PER_TASK = 2_000_000
+# Hubs whose friends are told apart by the set of hubs they know; every set may meet every other.
+HUBS = 8
 
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -183,14 +185,74 @@ def common_friends_of(canonical: DataFrame, vertex) -> DataFrame:
     return first.join(second, "b").groupBy("a", "c").agg(F.count("*").alias("n"))
 
 
-def friend_suggestions(canonical: DataFrame, k: int = 5, groups: DataFrame | None = None) -> DataFrame:
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(candidates, ["a"], [F.col("n").desc(), F.col("c").asc()], k)
+
+
+def _not_linked(pairs: DataFrame, sym: DataFrame) -> DataFrame:
+    return pairs.join(sym, (pairs.a == sym.src) & (pairs.c == sym.dst), "left_anti")
+
+
+def _suggested_by_hubs(known: DataFrame, sym: DataFrame, hubs: list, k: int, block: int) -> DataFrame:
+    """(a, c, n): for each vertex the first ``k`` or more non-neighbours by the hubs that both know.
+
+    ``known`` has id, hubs (a bit for each hub that is a neighbour) and degree. Vertices that know the
+    same hubs have the same ranking of all others. Of it a vertex with degree d needs k + d + 1 rows,
+    as at most d + 1 of them are itself or its neighbours. The few with more than ``block`` neighbours
+    take all others that know a hub of theirs.
+    """
+    longest = k + block + 1
+    others = top_k_per_group(known.select("hubs", F.col("id").alias("c")), ["hubs"], [F.col("c").asc()], longest).drop("rank")
+    meeting = F.filter(F.sequence(F.lit(1), F.lit((1 << len(hubs)) - 1)), lambda own: own.bitwiseAND(F.col("hubs")) != 0)
+    shared = F.bit_count(F.col("own").bitwiseAND(F.col("hubs"))).cast("long")
+    ranked = top_k_per_group(others.withColumn("own", F.explode(meeting)).withColumn("n", shared),
+                             ["own"], [F.col("n").desc(), F.col("c").asc()], longest)
+    ranking = ranked.groupBy("own").agg(F.array_sort(F.collect_list(F.struct("rank", "c", "n"))).alias("ranking"))
+    usual = known.where(F.col("degree") <= block).join(ranking, F.col("hubs") == F.col("own")).select(
+        F.col("id").alias("a"), F.explode(F.slice("ranking", F.lit(1), (F.col("degree") + k + 1).cast("int"))).alias("r")).select("a", "r.c", "r.n")
+    by_hub = known.select("id", "hubs", "degree", F.explode(F.array(*[F.lit(1 << i) for i in range(len(hubs))])).alias("hub")).where(
+        F.col("hubs").bitwiseAND(F.col("hub")) != 0)
+    busy = by_hub.where(F.col("degree") > block).select(F.col("id").alias("a"), F.col("hubs").alias("own"), "hub")
+    rest = busy.join(by_hub.select(F.col("id").alias("c"), "hubs", "hub"), "hub").select("a", "c", shared.alias("n"))
+    return _not_linked(usual.unionByName(rest).where("a != c"), sym)
+
+
+def _suggested_by_anyone(canonical: DataFrame, k: int, block: int) -> DataFrame:
+    """(a, c, n): the top ``k`` non-neighbours c of each a by shared neighbours n.
+
+    The largest hubs join nearly everyone with everyone, so pairs are formed only through the other
+    vertices; each pair then adds the hubs that both know. Pairs that only hubs join come from
+    rankings by known hubs. A pair missing or counted too low there, or left out here, has ``k``
+    better ones before it, so the best of both are the best of all.
+    """
+    sym = symmetric_edges(canonical)
+    degree = cut_lineage(degrees(canonical))
+    hubs = [r.id for r in top_k(degree.where(F.col("degree") > block), [F.col("degree").desc(), F.col("id").asc()], HUBS).collect()]
+    bit = F.lit(0)
+    for i, hub in enumerate(hubs):
+        bit = F.when(F.col("src") == F.lit(hub), F.lit(1 << i)).otherwise(bit)
+    known = cut_lineage(sym.where(F.col("src").isin(hubs)).groupBy(F.col("dst").alias("id")).agg(F.bit_or(bit).alias("hubs")).join(degree, "id"))
+    pairs, tasks = neighbour_pairs(sym.where(~F.col("src").isin(hubs)), block)
+    met = pairs.select("a", "c", F.lit(1).alias("one")).unionByName(canonical.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.lit(None).cast("int").alias("one")))
+    counts = met.repartition(tasks, "a", "c").groupBy("a", "c").agg(F.count("*").alias("n"), F.count("one").alias("ones")).where("n = ones").drop("ones")
+    if not hubs:
+        return _best(_both_ways(counts), k)
+    for end in ("a", "c"):
+        counts = counts.join(known.select(F.col("id").alias(end), F.col("hubs").alias(f"{end}_hubs")), end, "left")
+    both = F.coalesce(F.bit_count(F.col("a_hubs").bitwiseAND(F.col("c_hubs"))), F.lit(0))
+    near = _best(_both_ways(counts.select("a", "c", (F.col("n") + both).alias("n"))), k).select("a", "c", "n")
+    found = near.unionByName(_best(_suggested_by_hubs(known, sym, hubs, k, block).distinct(), k).select("a", "c", "n"))
+    return _best(found.groupBy("a", "c").agg(F.max("n").alias("n")), k)
+
+
+def friend_suggestions(canonical: DataFrame, k: int = 5, groups: DataFrame | None = None, block: int = WEDGE_BLOCK) -> DataFrame:
     """(member_id, rank, suggested_id, common): top ``k`` non-neighbours by shared neighbours,
     ties to the smaller id. With ``groups`` (id, group) only members of one group are suggested
-    to each other."""
-    counts = common_friends_ordered(canonical) if groups is None else common_friends_in_groups(canonical, groups)
-    sym = symmetric_edges(canonical)
-    candidates = counts.join(sym, (counts.a == sym.src) & (counts.c == sym.dst), "left_anti")
-    top = top_k_per_group(candidates, ["a"], [F.col("n").desc(), F.col("c").asc()], k)
+    to each other. Vertices with more than ``block`` neighbours may count as hubs."""
+    if groups is None:
+        top = _suggested_by_anyone(canonical, k, block)
+    else:
+        top = _best(_not_linked(common_friends_in_groups(canonical, groups), symmetric_edges(canonical)), k)
     return top.select(F.col("a").alias("member_id"), F.col("rank").cast("int"),
                       F.col("c").alias("suggested_id"), F.col("n").alias("common"))
 

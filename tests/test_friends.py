@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,24 @@ def test_pairs_are_counted_by_as_many_tasks_as_their_number_needs(spark, monkeyp
     star = spark.range(1, 201).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
     sizes = [r["count"] for r in g.common_friends_pairs(star).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 19_900 and max(sizes) < 1_000
+
+
+def test_suggestions_form_no_pairs_through_hubs(spark, monkeypatch):
+    # Made-up graph: twelve hubs, some linked, over a sparse random graph.
+    rng = random.Random(3)
+    edges = {(rng.randrange(12), rng.randrange(12, 300)) for _ in range(900)} | {(0, 1), (1, 5), (2, 3)}
+    edges |= {tuple(sorted(rng.sample(range(12, 300), 2))) for _ in range(250)}
+    near = {i: set() for i in range(300)}
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    want = []
+    for a in near:
+        common = [(-len(near[a] & near[c]), c) for c in near if c != a and c not in near[a] and near[a] & near[c]]
+        want += [(a, i + 1, c, -n) for i, (n, c) in enumerate(sorted(common)[:5])]
+    middles = []
+    real = g.neighbour_pairs
+    monkeypatch.setattr(g, "neighbour_pairs", lambda sym, block: middles.append(sym) or real(sym, block), raising=False)
+    got = g.friend_suggestions(spark.createDataFrame(sorted(edges), "src long, dst long"), 5, block=20)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    assert middles[0].where("src < 12").select("src").distinct().count() == 12 - g.HUBS
