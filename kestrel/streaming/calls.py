@@ -25,6 +25,9 @@ from kestrel.sources.calls import CALL_RECORD_SCHEMA
 DEFAULT_LATENESS = "5 days"
 # Records whose state one task can hold well.
 RECORDS_PER_STATE = 1_000_000
+# Records whose state executors can well hold in memory, where it takes some 200 bytes for each.
+RECORDS_IN_MEMORY = 10_000_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
@@ -32,15 +35,21 @@ def state_for(spark: SparkSession, records: int) -> Iterator[None]:
     """Jobs first started in this block spread their state over as many tasks as ``records`` in all call for.
 
     Every batch opens and saves the state of every task, however few records it brings, so many small
-    batches take long with the session's usual number of tasks. A restarted job keeps its number.
+    batches take long with the session's usual number of tasks. Beyond ``RECORDS_IN_MEMORY`` the state
+    lives in RocksDB on the executors' disks, so memory does not bound it. A restarted job keeps both choices.
     """
-    key = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, math.ceil(records / RECORDS_PER_STATE))))
+    settings = {"spark.sql.shuffle.partitions": str(max(1, math.ceil(records / RECORDS_PER_STATE)))}
+    if records > RECORDS_IN_MEMORY:
+        settings |= {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+    usual = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, usual)
+        for key, value in usual.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def arriving_calls(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:

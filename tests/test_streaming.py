@@ -73,6 +73,25 @@ def test_state_is_spread_by_the_number_of_records(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_large_state_is_kept_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(st, "RECORDS_IN_MEMORY", 8)
+    work, provider = tempfile.mkdtemp(prefix="stream-"), "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(provider)
+    on_disk = lambda job: any(name.startswith("rocksdb") for name in job.recentProgress[0].stateOperators[0].customMetrics)
+    start = lambda to: st.dedup_to_sink(st.arriving_calls(spark, f"{work}/in"), f"{work}/{to}", f"{work}/{to}-progress")
+    for i, rows in enumerate(BATCHES):
+        write_batch(spark, f"{work}/in", rows)
+        with st.state_for(spark, 9 if i == 0 else 8):  # a restarted job stays with what it began with
+            job = start("large")
+            job.awaitTermination()
+        assert on_disk(job) and spark.conf.get(provider) == usual
+    assert sorted(r.serv_id for r in spark.read.parquet(f"{work}/large").collect()) == [1, 2, 3, 4, 5, 6]
+    with st.state_for(spark, 8):
+        job = start("small")
+        job.awaitTermination()
+    assert not on_disk(job)
+
+
 def test_call_backs_across_restarts(spark):
     day = 24 * 60
     batches = [records([(1, "01", "02", 0, 0.01), (2, "02", "01", 0, 0.01), (3, "01", "01", 1, 0.01)]),
