@@ -31,15 +31,16 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 @contextmanager
-def state_for(spark: SparkSession, records: int) -> Iterator[None]:
+def state_for(spark: SparkSession, records: int, lasting: bool = False) -> Iterator[None]:
     """Jobs first started in this block spread their state over as many tasks as ``records`` in all call for.
 
     Every batch opens and saves the state of every task, however few records it brings, so many small
-    batches take long with the session's usual number of tasks. Beyond ``RECORDS_IN_MEMORY`` the state
-    lives in RocksDB on the executors' disks, so memory does not bound it. A restarted job keeps both choices.
+    batches take long with the session's usual number of tasks. A ``lasting`` state, from which nothing is
+    ever dropped, lives in RocksDB on the executors' disks beyond ``RECORDS_IN_MEMORY``. That is slower,
+    above all for joins, but memory does not bound it. A restarted job keeps both choices.
     """
     settings = {"spark.sql.shuffle.partitions": str(max(1, math.ceil(records / RECORDS_PER_STATE)))}
-    if records > RECORDS_IN_MEMORY:
+    if lasting and records > RECORDS_IN_MEMORY:
         settings |= {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
                      "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
     usual = {key: spark.conf.get(key, None) for key in settings}

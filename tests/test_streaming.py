@@ -81,15 +81,16 @@ def test_large_state_is_kept_on_disk(spark, monkeypatch):
     start = lambda to: st.dedup_to_sink(st.arriving_calls(spark, f"{work}/in"), f"{work}/{to}", f"{work}/{to}-progress")
     for i, rows in enumerate(BATCHES):
         write_batch(spark, f"{work}/in", rows)
-        with st.state_for(spark, 9 if i == 0 else 8):  # a restarted job stays with what it began with
+        with st.state_for(spark, 9 if i == 0 else 8, lasting=True):  # a restarted job stays with what it began with
             job = start("large")
             job.awaitTermination()
         assert on_disk(job) and spark.conf.get(provider) == usual
     assert sorted(r.serv_id for r in spark.read.parquet(f"{work}/large").collect()) == [1, 2, 3, 4, 5, 6]
-    with st.state_for(spark, 8):
-        job = start("small")
-        job.awaitTermination()
-    assert not on_disk(job)
+    for to, records, lasting in [("small", 8, True), ("passing", 9, False)]:
+        with st.state_for(spark, records, lasting):
+            job = start(to)
+            job.awaitTermination()
+        assert not on_disk(job)
 
 
 def test_call_backs_across_restarts(spark):
