@@ -5,7 +5,8 @@ restarting it neither loses nor repeats records. Result tables that are updated
 are written as change logs (one row per key changed in a batch); ``current_*`` readers
 reduce a log to the table's current state. Counts only grow, so the current value of a
 key is its largest logged value, and a batch that is replayed after a crash logs the same
-values again without changing the result.
+values again without changing the result. The hourly log has each batch's own counts, which
+its reader adds up.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from kestrel.sources.calls import CALL_RECORD_SCHEMA
 DEFAULT_LATENESS = "5 days"
 # Records whose state one task can hold well.
 RECORDS_PER_STATE = 1_000_000
+# Logged counts that one task adds up in little memory.
+COUNTS_PER_TASK = 250_000
 # Records whose state executors can well hold in memory, where it takes some 200 bytes for each.
 RECORDS_IN_MEMORY = 10_000_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -138,32 +141,33 @@ def hourly_volume_to_log(stream: DataFrame, log: str, checkpoint: str,
                          lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Calls per clock hour of call start and caller, late records included.
 
-    The watermark on ``start_date`` lets state for an hour go once no record for it can
-    still arrive; copies share their start time, so de-duplication state expires with it.
-    Each batch logs (event_hour, window_start, calling_nbr, calls, batch_id) for the cells it
-    changed.
+    Each batch logs (window_start, calling_nbr, calls, batch_id): the calls that are new in it. The state
+    holds only the serv_ids seen, and no counts. Copies share their start time, so the watermark on
+    ``start_date`` lets a serv_id go once no copy of it can still arrive.
     """
     # Watermarks need TIMESTAMP, so a cast copy of the wall-clock start drives state expiry;
     # the reported hour is the wall-clock hour itself, whatever the session time zone.
-    cells = (stream.where(F.col("calling_nbr").isNotNull() & F.col("called_nbr").isNotNull()
+    calls = (stream.where(F.col("calling_nbr").isNotNull() & F.col("called_nbr").isNotNull()
                           & F.col("start_date").isNotNull())
              .select("serv_id", "calling_nbr", _clock_hour("start_date").alias("window_start"),
                      F.col("start_date").cast("timestamp").alias("event_time"))
              .withWatermark("event_time", lateness)
-             .dropDuplicates(["serv_id", "event_time"])
-             .groupBy(F.window("event_time", "1 hour").alias("w"), "window_start", "calling_nbr")
-             .agg(F.count("*").alias("calls"))
-             .select(F.col("w.start").alias("event_hour"), "window_start", "calling_nbr", "calls"))
-    return (cells.writeStream.outputMode("update").foreachBatch(_log_updates(log))
+             .dropDuplicates(["serv_id", "event_time"]))
+    write = _log_updates(log)
+
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("window_start", "calling_nbr").agg(F.count("*").alias("calls")), batch_id)
+
+    return (calls.writeStream.outputMode("append").foreachBatch(write_counts)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_hourly_volume(spark: SparkSession, log: str) -> DataFrame:
-    """(window_start, calls, callers) from the hourly change log.
-
-    Where the session's time zone is off by a part of an hour, or changes its clocks, a stored
-    hour spans two event hours, so callers are counted once for both."""
-    cells = (spark.read.parquet(log).groupBy("event_hour", "window_start", "calling_nbr")
-             .agg(F.max("calls").alias("calls")))
-    return cells.groupBy("window_start").agg(F.sum("calls").cast("bigint").alias("calls"),
-                                             F.count_distinct("calling_nbr").alias("callers"))
+    """(window_start, calls, callers) from the hourly log; a batch that was logged twice counts once."""
+    hour_and_caller = ["window_start", "calling_nbr"]
+    logged = spark.read.parquet(log)
+    # Dealt out by hour and caller once, the rows need no further shuffle for the first two steps.
+    logged = logged.repartition(max(1, math.ceil(logged.count() / COUNTS_PER_TASK)), *hour_and_caller)
+    cells = (logged.groupBy("batch_id", *hour_and_caller).agg(F.max("calls").alias("calls"))
+             .groupBy(*hour_and_caller).agg(F.sum("calls").alias("calls")))
+    return cells.groupBy("window_start").agg(F.sum("calls").alias("calls"), F.count("*").alias("callers"))

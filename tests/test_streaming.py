@@ -54,6 +54,21 @@ def test_running_counts_and_hourly_volume(spark):
     assert hourly == {T0: (3, 2), T0 + dt.timedelta(hours=1): (1, 1), T0 + dt.timedelta(hours=2): (1, 1)}
 
 
+def test_hourly_volume_adds_up_batches_and_keeps_no_counts_in_state(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    # The same caller and hour in two batches, the second with a copy of a record in the first.
+    for rows in [records([(1, "01", "02", 0, 0.01), (2, "01", "03", 5, 0.01)]), records([(2, "01", "03", 5, 0.01), (3, "01", "02", 9, 0.3)])]:
+        write_batch(spark, f"{work}/in", rows)
+        job = st.hourly_volume_to_log(st.arriving_calls(spark, f"{work}/in"), f"{work}/log", f"{work}/ckpt")
+        job.awaitTermination()
+        assert [o.operatorName for o in job.recentProgress[0].stateOperators] == ["dedupe"]
+    # A batch that was cut off while it was logged is logged again.
+    again = spark.read.parquet(f"{work}/log").where("calls = 2").localCheckpoint()
+    again.write.mode("append").parquet(f"{work}/log")
+    assert again.count() == 1
+    assert [tuple(r) for r in st.current_hourly_volume(spark, f"{work}/log").collect()] == [(T0, 3, 1)]
+
+
 def test_daily_totals_survive_restart_and_late_copies(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     for rows in [*BATCHES, BATCHES[1]]:
